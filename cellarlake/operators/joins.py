@@ -1,0 +1,41 @@
+"""Joins to dimension tables with a size-checked broadcast.
+
+A dimension is broadcast only when its row count is known and its estimated
+size fits the session's broadcast threshold; otherwise the join is left to a
+shuffle join, where adaptive execution still splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Bytes assumed per value when estimating the in-memory size of a dimension.
+_BYTES_PER_VALUE = 24
+# Floor for the broadcast budget when the session disables auto-broadcast.
+_DEFAULT_BUDGET = 10 * 1024 * 1024
+
+
+def broadcast_budget(df: DataFrame) -> int:
+    """Largest estimated size (bytes) the session allows to be broadcast."""
+    raw = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    raw = raw.strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+             "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix):
+            return int(float(raw[: -len(suffix)]) * units[suffix])
+    value = int(raw)
+    return value if value > 0 else _DEFAULT_BUDGET
+
+
+def fits_broadcast(df: DataFrame, rows: int | None) -> bool:
+    """True when ``rows`` rows of ``df``'s columns fit the broadcast budget."""
+    if rows is None:
+        return False
+    return rows * max(len(df.columns), 1) * _BYTES_PER_VALUE <= broadcast_budget(df)
+
+
+def sized(df: DataFrame, rows: int | None) -> DataFrame:
+    """``df`` marked for broadcast when its known size allows it."""
+    return F.broadcast(df) if fits_broadcast(df, rows) else df
