@@ -9,17 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space at the edges of a value: every character
-# Python's str.isspace() accepts (tab, line feed, vertical tab, form feed,
-# carriage return, the four information separators U+001C-U+001F, space,
-# next line, no-break space, ogham space mark, the U+2000-U+200A spaces, line
-# and paragraph separators, narrow no-break space, medium mathematical space
-# and ideographic space). Written in a syntax both Java regex and RE2 accept.
-WHITESPACE_CLASS = (r"[\t\n\x{0B}\f\r\x{1C}-\x{20}\x{85}\x{A0}\x{1680}"
-                    r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
-
-EDGE_WHITESPACE = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
-INNER_WHITESPACE = rf"{WHITESPACE_CLASS}+"
+# Code points treated as white space at the edges of a value: exactly the
+# characters Python's str.isspace() accepts, in code point order.
+WHITESPACE_CODE_POINTS = (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+)
+WHITESPACE = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
+
+# The same set as a regular-expression class, for collapsing inner runs.
+WHITESPACE_CLASS = "[" + "".join(f"\\x{{{c:X}}}" for c in WHITESPACE_CODE_POINTS) + "]"
+INNER_WHITESPACE = f"{WHITESPACE_CLASS}+"
 
 # Text that stands for a missing value in the feeds: the empty string and
 # the placeholders NA, N/A, n/a, NULL, null, NaN, nan and None.
@@ -31,8 +32,12 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_text(c: str | Column) -> Column:
-    """Remove leading and trailing white space; inner spaces and case stay."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    """Remove leading and trailing white space; inner spaces and case stay.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    the largest feeds.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def clean_text(c: str | Column) -> Column:

@@ -1,8 +1,10 @@
 """Global numbering and running totals without funnelling rows into one task.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to a single
-partition. Instead, rows are range-partitioned on the order, numbered within
-their partition, and shifted by the row counts of the partitions before them.
+partition. That is allowed here only for inputs counted first and found no
+larger than ``SINGLE_TASK_MAX_ROWS`` (a checked bound, like a broadcast).
+Larger inputs are range-partitioned on the order, numbered within their
+partition, and shifted by the row counts of the partitions before them.
 Range bounds are sampled, so the partitioned rows are checkpointed to the
 shared folder before numbering: a lost executor then recomputes the same
 numbers. Only the per-partition counts reach the driver and get broadcast:
@@ -20,16 +22,23 @@ from ..session import checkpoint_dir
 
 _PART, _POS = "__part", "__pos"
 
+# Largest input numbered in a single task; beyond it numbering is distributed.
+SINGLE_TASK_MAX_ROWS = 200_000
+# Rows per range partition aimed at by the distributed path.
+ROWS_PER_PARTITION = 2_000_000
+
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
 def _range_numbered(df: DataFrame, order_by: Sequence[str | Column],
-                    partitions: int | None) -> DataFrame:
+                    partitions: int | None, rows: int | None = None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows is not None and partitions is None:
+        n = max(n, -(-rows // ROWS_PER_PARTITION))
     order = _order_columns(order_by)
     ranged = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
@@ -66,9 +75,14 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
     column get consecutive numbers in no set order, so give a total order
     where the numbers must be reproducible.
     """
-    ranged = _range_numbered(df, order_by, partitions)
-    offsets, count = _partition_offsets(ranged)
     base = start if isinstance(start, Column) else F.lit(start)
+    rows = df.count()
+    if rows <= SINGLE_TASK_MAX_ROWS and partitions is None:
+        order = Window.orderBy(*_order_columns(order_by))
+        return df.select((F.row_number().over(order) - 1 + base).cast("bigint").alias(id_col),
+                         *[F.col(c) for c in df.columns]), rows
+    ranged = _range_numbered(df, order_by, partitions, rows)
+    offsets, count = _partition_offsets(ranged)
     numbered = ranged.join(F.broadcast(offsets), _PART)
     return numbered.select(
         (F.col("__row_offset") + F.col(_POS) + base).cast("bigint").alias(id_col),

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import MONEY, is_plain_number
@@ -364,31 +364,60 @@ class StoredWarehouse(Warehouse):
     inventory_end = property(lambda self: self.built("fact_inventory_end"))
 
 
-def write_warehouse(w: Warehouse, location: str) -> DataFrame:
-    """Write the seven tables (dimensions first) and their rejected rows.
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return the rows
+    written, counted by the write itself."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
+def rejected_rows(w: Warehouse) -> DataFrame:
+    """Every row the warehouse leaves out, as (table_name, reason, row), where
+    ``row`` is the left-out source row rendered as JSON."""
+    parts = []
+    for name in LOAD_ORDER:
+        rejected = w.built(name).rejected
+        if rejected is None:
+            continue
+        payload = [c for c in rejected.columns if c != "reason"]
+        parts.append(rejected.select(F.lit(name).alias("table_name"), "reason",
+                                     F.to_json(F.struct(*payload)).alias("row")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
-    Each table replaces earlier output at ``location/<table>``; rejected
-    rows go to ``location/rejected/<table>`` with their reason, so a rerun
-    replaces rather than duplicates. A fact's keyed feed is persisted while
-    both parts are written, so the feed is joined once. Returns
-    (table_name, rows_written, rows_rejected), counted from what was written.
+
+def write_warehouse(w: Warehouse, location: str) -> DataFrame:
+    """Write the seven tables (dimensions first) and the rows left out.
+
+    Each table replaces earlier output at ``location/<table>``; the rows
+    left out go to ``location/rejected``, partitioned by table name, with
+    their reason, so a rerun replaces rather than duplicates. Keyed fact
+    feeds are persisted while kept and left-out rows are written, so each
+    feed is joined once. Returns (table_name, rows_written, rows_rejected),
+    counted while writing.
     """
     location = location.rstrip("/")
-    summary = []
-    for name in LOAD_ORDER:
-        built = w.built(name)
-        spark = built.table.sparkSession
-        if built.source is not None:
-            built.source.persist(StorageLevel.MEMORY_AND_DISK)
-        built.table.write.mode("overwrite").parquet(f"{location}/{name}")
-        rejected_rows = 0
-        if built.rejected is not None:
-            built.rejected.write.mode("overwrite").parquet(f"{location}/rejected/{name}")
-            rejected_rows = spark.read.parquet(f"{location}/rejected/{name}").count()
-        if built.source is not None:
-            built.source.unpersist()
-        written = spark.read.parquet(f"{location}/{name}").count()
-        summary.append((name, written, rejected_rows))
+    written = {}
+    sources = [w.built(n).source for n in LOAD_ORDER if w.built(n).source is not None]
+    for source in sources:
+        source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name in LOAD_ORDER:
+            written[name] = _write_counted(w.built(name).table, f"{location}/{name}")
+        seen = Observation()
+        left_out = rejected_rows(w)
+        counts = [F.count(F.when(F.col("table_name") == n, 1)).alias(n) for n in LOAD_ORDER]
+        (left_out.observe(seen, *counts).write.mode("overwrite")
+         .partitionBy("table_name").parquet(f"{location}/rejected"))
+        rejected = seen.get
+    finally:
+        for source in sources:
+            source.unpersist()
+    spark = w.built(LOAD_ORDER[0]).table.sparkSession
+    summary = [(n, written[n], int(rejected.get(n, 0))) for n in LOAD_ORDER]
     return spark.createDataFrame(summary, "table_name string, rows_written bigint, "
                                           "rows_rejected bigint")
 
@@ -398,8 +427,9 @@ def write_warehouse(w: Warehouse, location: str) -> DataFrame:
 # as views under their feed names). Tests compare the Spark builders with it.
 
 def _strip_sql(expr: str) -> str:
-    from ..functions.text import EDGE_WHITESPACE
-    return f"regexp_replace({expr}, '{EDGE_WHITESPACE}', '', 'g')"
+    from ..functions.text import WHITESPACE_CODE_POINTS
+    chars = " || ".join(f"chr({c})" for c in WHITESPACE_CODE_POINTS)
+    return f"trim({expr}, {chars})"
 
 
 def _clean_sql(expr: str) -> str:
