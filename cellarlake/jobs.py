@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import kpis
+from .plans import kpis, quality
 from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_list,
                               write_warehouse)
 from .session import new_run_dir
@@ -155,3 +155,78 @@ def vendor_credit_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def inventory_kpi_summary_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return kpis.inventory_kpi_summary(_warehouse(spark, feeds_dir))
+
+
+# --- profiling and data quality ---------------------------------------------------
+
+def table_profile_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.table_profile(Feeds.read(spark, feeds_dir))
+
+
+def null_counts_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.null_counts(Feeds.read(spark, feeds_dir))
+
+
+def count_distinct_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.count_distinct(Feeds.read(spark, feeds_dir))
+
+
+def candidate_keys_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.candidate_keys(Feeds.read(spark, feeds_dir))
+
+
+def value_counts_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.brand_frequency(Feeds.read(spark, feeds_dir))
+
+
+def combination_counts_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.vendor_spellings(Feeds.read(spark, feeds_dir))
+
+
+def distinct_values_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.size_labels(Feeds.read(spark, feeds_dir))
+
+
+def dependency_violations_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.vendor_name_conflicts(Feeds.read(spark, feeds_dir))
+
+
+def all_match_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.row_rules(Feeds.read(spark, feeds_dir))
+
+
+def duplicate_keys_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.declared_key_duplicates(Feeds.read(spark, feeds_dir))
+
+
+def key_usage_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.rejected_product_usage(_warehouse(spark, feeds_dir))
+
+
+def non_numeric_volumes_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.non_numeric_volumes(Feeds.read(spark, feeds_dir))
+
+
+def orphan_rows_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.receipts_without_invoice(Feeds.read(spark, feeds_dir))
+
+
+def nullify_orphan_keys_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.receipts_with_known_keys(Feeds.read(spark, feeds_dir))
+
+
+def dedup_keep_first_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.first_sale_per_inventory_id(Feeds.read(spark, feeds_dir).store_sales)
+
+
+def fill_purchase_sizes_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.filled_purchase_sizes(Feeds.read(spark, feeds_dir))
+
+
+def audit_integrity_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return quality.audit_feeds(Feeds.read(spark, feeds_dir))
+
+
+def raw_feed_ingest_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Write typed, cleaned staging tables of the six feeds; return counts."""
+    return quality.stage_feeds(Feeds.read(spark, feeds_dir), new_run_dir(spark, "staging"))
