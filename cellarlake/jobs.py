@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import kpis, quality
+from .plans import analytics, kpis, quality
 from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_list,
                               write_warehouse)
 from .session import new_run_dir
@@ -230,3 +230,74 @@ def audit_integrity_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def raw_feed_ingest_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Write typed, cleaned staging tables of the six feeds; return counts."""
     return quality.stage_feeds(Feeds.read(spark, feeds_dir), new_run_dir(spark, "staging"))
+
+
+# --- analytics ------------------------------------------------------------------------
+
+def stock_reconciliation_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.stock_reconciliation(_warehouse(spark, feeds_dir))
+
+
+def sell_through_rate_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.sell_through_rate(_warehouse(spark, feeds_dir))
+
+
+def store_inventory_value_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.store_inventory_value(_warehouse(spark, feeds_dir))
+
+
+def product_days_of_supply_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.product_days_of_supply(_warehouse(spark, feeds_dir))
+
+
+def stockout_products_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.stockout_products(_warehouse(spark, feeds_dir))
+
+
+def dead_stock_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.dead_stock(_warehouse(spark, feeds_dir))
+
+
+def purchase_price_variance_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.purchase_price_variance(_warehouse(spark, feeds_dir))
+
+
+def gross_margin_by_product_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.gross_margin_by_product(_warehouse(spark, feeds_dir))
+
+
+def abc_classification_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.abc_classification(_warehouse(spark, feeds_dir))
+
+
+def store_monthly_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.store_monthly_sales(_warehouse(spark, feeds_dir))
+
+
+def excise_tax_by_month_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.excise_tax_by_month(_warehouse(spark, feeds_dir))
+
+
+def classification_sales_mix_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.classification_sales_mix(_warehouse(spark, feeds_dir))
+
+
+def city_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    w = _warehouse(spark, feeds_dir)
+    return analytics.city_sales(w, w.feeds)
+
+
+def invoice_receipt_match_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.invoice_receipt_match(Feeds.read(spark, feeds_dir))
+
+
+def vendor_payment_terms_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.vendor_payment_terms(_warehouse(spark, feeds_dir))
+
+
+def vendor_purchase_summary_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.vendor_purchase_summary(_warehouse(spark, feeds_dir))
+
+
+def vendor_lead_time_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return analytics.vendor_lead_time(_warehouse(spark, feeds_dir))

@@ -48,9 +48,10 @@ def _range_numbered(df: DataFrame, order_by: Sequence[str | Column],
     return ranged.checkpoint(eager=True)
 
 
-def _partition_offsets(ranged: DataFrame, value: Column | None = None) -> tuple[DataFrame, int]:
-    """Rows (and optionally a value total) of all earlier partitions, and the
-    total row count. The per-partition sizes hold one row per partition."""
+def _partition_offsets(ranged: DataFrame, value: Column | None = None
+                       ) -> tuple[DataFrame, int, float]:
+    """Rows (and optionally a value total) of all earlier partitions, the
+    total row count and value total. One row per partition is collected."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     if value is not None:
         aggs.append(F.sum(value).cast("double").alias("total"))
@@ -63,7 +64,7 @@ def _partition_offsets(ranged: DataFrame, value: Column | None = None) -> tuple[
             sum_offset += r["total"] or 0.0
     offsets = ranged.sparkSession.createDataFrame(
         rows, f"{_PART} int, __row_offset bigint, __sum_offset double")
-    return offsets, row_offset
+    return offsets, row_offset, sum_offset
 
 
 def with_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
@@ -82,7 +83,7 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
         return df.select((F.row_number().over(order) - 1 + base).cast("bigint").alias(id_col),
                          *[F.col(c) for c in df.columns]), rows
     ranged = _range_numbered(df, order_by, partitions, rows)
-    offsets, count = _partition_offsets(ranged)
+    offsets, count, _ = _partition_offsets(ranged)
     numbered = ranged.join(F.broadcast(offsets), _PART)
     return numbered.select(
         (F.col("__row_offset") + F.col(_POS) + base).cast("bigint").alias(id_col),
@@ -92,11 +93,15 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
 def with_rank_and_running_total(df: DataFrame, order_by: Sequence[str | Column],
                                 value: str, rank_col: str = "rank",
                                 running_col: str = "running_total",
-                                partitions: int | None = None) -> DataFrame:
+                                partitions: int | None = None
+                                ) -> tuple[DataFrame, int, float]:
     """Add a 1-based rank in the given order and the running sum (double) of
-    ``value`` up to and including each row."""
+    ``value`` up to and including each row.
+
+    Returns the frame, its row count and the total of ``value``.
+    """
     ranged = _range_numbered(df, order_by, partitions)
-    offsets, _ = _partition_offsets(ranged, F.col(value))
+    offsets, rows, grand_total = _partition_offsets(ranged, F.col(value))
     out_schema = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in ranged.schema.fields]
         + ["`__local_sum` double"])
@@ -120,7 +125,7 @@ def with_rank_and_running_total(df: DataFrame, order_by: Sequence[str | Column],
     return joined.select(
         *[F.col(c) for c in df.columns],
         (F.col("__row_offset") + F.col(_POS) + 1).cast("bigint").alias(rank_col),
-        (F.col("__sum_offset") + F.col("__local_sum")).alias(running_col))
+        (F.col("__sum_offset") + F.col("__local_sum")).alias(running_col)), rows, grand_total
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int,

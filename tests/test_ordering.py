@@ -32,7 +32,9 @@ def test_dense_ids_start_offset(spark):
 
 def test_rank_and_running_total_matches_brute_force(spark):
     df = _keys(spark, 300).withColumn("v", (F.col("v") - 3).cast("double"))
-    out = with_rank_and_running_total(df, [F.desc("v"), F.asc("k")], "v", partitions=4)
+    out, count, grand = with_rank_and_running_total(df, [F.desc("v"), F.asc("k")], "v",
+                                                    partitions=4)
+    assert count == 300 and grand == sum(r.v for r in df.collect())
     rows = sorted(out.collect(), key=lambda r: r["rank"])
     local = sorted(((r.v, r.k) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     running = 0.0
