@@ -9,13 +9,17 @@ shared checkpoint folder and return what they wrote or counted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, kpis, quality
+from .plans import analytics, kpis, loading, quality
+from .plans.synthetic import synthetic_sales
 from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_list,
                               write_warehouse)
 from .session import new_run_dir
 from .sources.feeds import Feeds
+from .sources.tables import TableStore
 
 
 def _warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
@@ -301,3 +305,52 @@ def vendor_purchase_summary_job(spark: SparkSession, feeds_dir: str) -> DataFram
 
 def vendor_lead_time_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.vendor_lead_time(_warehouse(spark, feeds_dir))
+
+
+# --- validation, loading and exports ------------------------------------------------
+
+def validate_tables_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Row counts of each warehouse table after each validation step."""
+    return loading.validate_tables(_warehouse(spark, feeds_dir).tables()).counts
+
+
+def load_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Validate and store the warehouse (overwrite); return what is stored."""
+    store = TableStore(spark, new_run_dir(spark, "stored"))
+    return loading.load_warehouse(_warehouse(spark, feeds_dir).tables(), store)
+
+
+def audit_loaded_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the warehouse, then audit the stored keys and references."""
+    store = TableStore(spark, new_run_dir(spark, "stored"))
+    loading.load_warehouse(_warehouse(spark, feeds_dir).tables(), store).collect()
+    return loading.audit_stored(store)
+
+
+def business_views_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Register the business SQL views; return each view's row count."""
+    return loading.register_business_views(spark, _warehouse(spark, feeds_dir).tables())
+
+
+def warehouse_csv_export_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Export the seven tables as CSV folders; return rows written."""
+    return loading.export_csv(_warehouse(spark, feeds_dir).tables(),
+                              new_run_dir(spark, "csv-export"))
+
+
+def warehouse_jdbc_load_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Append the dimensions to an in-process database and read the PO
+    dimension back in partitions."""
+    w = _warehouse(spark, feeds_dir)
+    url = f"jdbc:derby:memory:cellarlake_{uuid.uuid4().hex[:12]};create=true"
+    dims = {n: w.built(n).table for n in ("dim_vendor", "dim_product", "dim_purchase_order")}
+    orders, _ = loading.jdbc_round_trip(dims, url)
+    return orders
+
+
+def synthetic_sales_job(spark: SparkSession, feeds_dir: str, seed: int = 42) -> DataFrame:
+    """As many seeded stand-in sales as the sales feed has rows."""
+    w = _warehouse(spark, feeds_dir)
+    n = w.feeds.store_sales.count()
+    return synthetic_sales(spark, n, w.rows("dim_product"), w.rows("dim_purchase_order"),
+                           w.fact_purchases, seed)
