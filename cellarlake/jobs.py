@@ -20,6 +20,8 @@ from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_lis
 from .session import new_run_dir
 from .sources.feeds import Feeds
 from .sources.tables import TableStore
+from .streaming import receipts as receipt_stream
+from .streaming import sales as sales_stream
 
 
 def _warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
@@ -354,3 +356,43 @@ def synthetic_sales_job(spark: SparkSession, feeds_dir: str, seed: int = 42) ->
     n = w.feeds.store_sales.count()
     return synthetic_sales(spark, n, w.rows("dim_product"), w.rows("dim_purchase_order"),
                            w.fact_purchases, seed)
+
+
+# --- streams ------------------------------------------------------------------------------
+
+def _written_products(spark: SparkSession, w: Warehouse, run: str) -> tuple[DataFrame, int]:
+    """The product keys written once for a stream to join against."""
+    path = f"{run}/dim_product_keys"
+    w.dim_product.select("brand", "product_id").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), w.rows("dim_product")
+
+
+def streaming_sales_ingest_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stream the sales feed into the sales fact (quarantining bad lines)
+    until caught up; return the fact rows written."""
+    run = new_run_dir(spark, "sales-stream")
+    products, rows = _written_products(spark, _warehouse(spark, feeds_dir), run)
+    query = sales_stream.ingest_sales(spark, feeds_dir, "store_sales.parquet", products, rows,
+                                      f"{run}/fact_sales", f"{run}/quarantine",
+                                      f"{run}/checkpoint")
+    query.awaitTermination()
+    return sales_stream.read_ingested(spark, f"{run}/fact_sales")
+
+
+def streaming_daily_store_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Running daily sales per store from the sales stream, once caught up."""
+    run = new_run_dir(spark, "daily-stream")
+    products, rows = _written_products(spark, _warehouse(spark, feeds_dir), run)
+    query = sales_stream.daily_store_sales(spark, feeds_dir, "store_sales.parquet", products,
+                                           rows, f"{run}/daily", f"{run}/checkpoint")
+    query.awaitTermination()
+    return sales_stream.read_daily_store_sales(spark, f"{run}/daily")
+
+
+def streaming_po_receipt_status_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per-PO receipt status from the receipt-line stream, once caught up."""
+    run = new_run_dir(spark, "po-stream")
+    query = receipt_stream.po_receipt_status(spark, feeds_dir, "receipt_lines.parquet",
+                                             f"{run}/status", f"{run}/checkpoint")
+    query.awaitTermination()
+    return receipt_stream.read_po_receipt_status(spark, f"{run}/status")

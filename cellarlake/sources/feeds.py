@@ -41,14 +41,15 @@ def staged_column(name: str, kind: str, source: Column | None = None) -> Column:
     return parse_date(text, kind).alias(name)
 
 
-def stage_feed(raw: DataFrame, name: str) -> DataFrame:
-    """Typed, cleaned staging form of a feed.
+def stage_feed(raw: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, cleaned staging form of a feed (plus the ``keep`` columns as
+    they are).
 
     Text loses edge white space and null placeholders; integers become
     bigint, money decimal(18,5); dates are parsed strictly (bad ones null).
     Rows are neither dropped nor merged.
     """
-    return raw.select(*[staged_column(c, k) for c, k in FEED_COLUMNS[name]])
+    return raw.select(*[staged_column(c, k) for c, k in FEED_COLUMNS[name]], *keep)
 
 
 def bad_date_flags(raw: DataFrame, name: str) -> Column:
