@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, kpis, loading, quality
+from .plans import analytics, demand, kpis, loading, quality, sketches, vendors
 from .plans.synthetic import synthetic_sales
 from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_list,
                               write_warehouse)
@@ -396,3 +396,29 @@ def streaming_po_receipt_status_job(spark: SparkSession, feeds_dir: str) -> Data
                                              f"{run}/status", f"{run}/checkpoint")
     query.awaitTermination()
     return receipt_stream.read_po_receipt_status(spark, f"{run}/status")
+
+
+# --- vendor groups, sketches and demand ------------------------------------------------
+
+def vendor_alias_groups_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return vendors.vendor_alias_groups(Feeds.read(spark, feeds_dir))
+
+
+def approx_distinct_products_by_store_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_by_store(Feeds.read(spark, feeds_dir))
+
+
+def approx_sales_line_quantiles_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sketches.approx_sales_line_quantiles(Feeds.read(spark, feeds_dir))
+
+
+def approx_top_brands_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return sketches.approx_top_brands(Feeds.read(spark, feeds_dir))
+
+
+def product_demand_trend_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return demand.product_demand_trend(_warehouse(spark, feeds_dir))
+
+
+def monthly_demand_forecast_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return demand.monthly_demand_forecast(_warehouse(spark, feeds_dir))
