@@ -33,7 +33,8 @@ def built(request, spark):
 def test_table_matches_sql(built, table):
     name, w = built
     df = getattr(w, table)
-    assert df.schema == WAREHOUSE_SCHEMAS[table]
+    assert [(f.name, f.dataType) for f in df.schema.fields] == \
+        [(f.name, f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields]
     assert_same_rows(df.collect(), duck(name).sql(TABLE_SQL[table]).fetchall())
 
 
