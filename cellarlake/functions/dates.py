@@ -37,12 +37,25 @@ def year_bounds(year: int) -> tuple[str, str]:
 
 
 def in_year(c: str | Column, year: int) -> Column:
-    """True when a date column falls in ``year`` (a range, not year(c) = y)."""
+    """True when a stored date column falls in ``year``.
+
+    A half-open range, so Parquet row-group statistics can skip data.
+    """
     col = F.col(c) if isinstance(c, str) else c
     start, end = year_bounds(year)
     return (col >= F.lit(start).cast("date")) & (col < F.lit(end).cast("date"))
 
 
+def year_is(c: str | Column, year: int) -> Column:
+    """True when a computed date falls in ``year``.
+
+    For dates parsed from text the optimizer copies the parsing into every
+    comparison that uses the date; one comparison parses once.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.year(col) == F.lit(year)
+
+
 def month_label(month: str | Column) -> Column:
     """Month number 1-12 to its Spanish abbreviation."""
     col = F.col(month) if isinstance(month, str) else month

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import in_year
 from ..functions.numbers import MONEY, TOTAL, ratio, total
 from ..operators.joins import sized
 from ..operators.ordering import with_rank_and_running_total
@@ -54,9 +53,9 @@ def stock_reconciliation(w, year: int = YEAR) -> DataFrame:
     """Opening + received - sold against closing stock per inventory id."""
     rows = _stack([
         (w.fact_inventory_begin, {"opening": F.col("on_hand")}),
-        (w.fact_purchases, {"received": F.when(in_year("receiving_date", year),
+        (w.fact_purchases, {"received": F.when(w.in_year("receiving_date", year),
                                                F.col("quantity"))}),
-        (w.fact_sales, {"sold": F.when(in_year("sales_date", year), F.col("sales_quantity"))}),
+        (w.fact_sales, {"sold": F.when(w.in_year("sales_date", year), F.col("sales_quantity"))}),
         (w.fact_inventory_end, {"closing": F.col("on_hand")}),
     ], ["inventory_id"], {"opening": "bigint", "received": "bigint", "sold": "bigint",
                           "closing": "bigint"})
@@ -72,8 +71,8 @@ def sell_through_rate(w, year: int = YEAR) -> DataFrame:
     """Units sold over units available (opening + received) per product."""
     rows = _stack([
         (w.fact_inventory_begin, {"b": F.col("on_hand")}),
-        (w.fact_purchases.where(in_year("receiving_date", year)), {"r": F.col("quantity")}),
-        (w.fact_sales.where(in_year("sales_date", year)), {"s": F.col("sales_quantity")}),
+        (w.fact_purchases.where(w.in_year("receiving_date", year)), {"r": F.col("quantity")}),
+        (w.fact_sales.where(w.in_year("sales_date", year)), {"s": F.col("sales_quantity")}),
     ], ["product_id"], {"b": "bigint", "r": "bigint", "s": "bigint"})
     per_product = rows.groupBy("product_id").agg(
         _zero_sum("b").alias("begin_units"), _zero_sum("r").alias("received_units"),
@@ -110,7 +109,7 @@ def product_days_of_supply(w, year: int = YEAR) -> DataFrame:
     days = 366 if calendar.isleap(year) else 365
     rows = _stack([
         (w.fact_inventory_end, {"c": F.col("on_hand"), "n": F.lit(1)}),
-        (w.fact_sales.where(in_year("sales_date", year)), {"s": F.col("sales_quantity")}),
+        (w.fact_sales.where(w.in_year("sales_date", year)), {"s": F.col("sales_quantity")}),
     ], ["product_id"], {"c": "bigint", "s": "bigint", "n": "bigint"})
     per_product = rows.groupBy("product_id").agg(
         F.sum("n").alias("n"), _zero_sum("c").alias("closing_units"),
@@ -125,7 +124,7 @@ def product_days_of_supply(w, year: int = YEAR) -> DataFrame:
 def _store_product_stock(w, year: int) -> DataFrame:
     rows = _stack([
         (w.fact_inventory_end, {"c": F.col("on_hand"), "ne": F.lit(1)}),
-        (w.fact_sales.where(in_year("sales_date", year)),
+        (w.fact_sales.where(w.in_year("sales_date", year)),
          {"s": F.col("sales_quantity"), "ns": F.lit(1)}),
     ], ["store", "product_id"], {"c": "bigint", "ne": "bigint", "s": "bigint", "ns": "bigint"})
     return rows.groupBy("store", "product_id").agg(
@@ -185,7 +184,7 @@ def abc_classification(w, year: int = YEAR) -> DataFrame:
     Ranking and running sums are distributed (range partitions plus
     per-partition offsets), so the product list never meets in one task.
     """
-    per_product = w.fact_sales.where(in_year("sales_date", year)).groupBy("product_id").agg(
+    per_product = w.fact_sales.where(w.in_year("sales_date", year)).groupBy("product_id").agg(
         F.sum("sales_dollars").cast(TOTAL).alias("sales_dollars"))
     ranked, _, grand = with_rank_and_running_total(
         per_product, [F.desc("sales_dollars"), F.asc("product_id")], "sales_dollars",
@@ -201,7 +200,7 @@ def abc_classification(w, year: int = YEAR) -> DataFrame:
 
 def store_monthly_sales(w, year: int = YEAR) -> DataFrame:
     """Lines, units and dollars per store and month of the year."""
-    sales = w.fact_sales.where(in_year("sales_date", year))
+    sales = w.fact_sales.where(w.in_year("sales_date", year))
     return sales.groupBy("store", F.month("sales_date").cast("bigint").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_quantity").cast("bigint").alias("units"),
         total("sales_dollars").alias("dollars"))
@@ -209,7 +208,7 @@ def store_monthly_sales(w, year: int = YEAR) -> DataFrame:
 
 def excise_tax_by_month(w, year: int = YEAR) -> DataFrame:
     """Excise tax per month and product class, with lines missing a tax."""
-    sales = w.fact_sales.where(in_year("sales_date", year))
+    sales = w.fact_sales.where(w.in_year("sales_date", year))
     per_product = sales.groupBy(F.month("sales_date").cast("bigint").alias("month"),
                                 "product_id").agg(
         F.sum("excise_tax").alias("tax"), F.count("excise_tax").alias("taxed"),
@@ -227,7 +226,7 @@ def classification_sales_mix(w, year: int = YEAR) -> DataFrame:
     The share divides by a total over the per-class rows, a handful of
     rows however large the sales.
     """
-    sales = w.fact_sales.where(in_year("sales_date", year))
+    sales = w.fact_sales.where(w.in_year("sales_date", year))
     per_product = sales.groupBy("product_id").agg(
         F.sum("sales_dollars").alias("d"), F.sum("sales_quantity").alias("u"))
     per_class = per_product.join(_product_prices(w), "product_id", "inner") \
@@ -241,7 +240,7 @@ def classification_sales_mix(w, year: int = YEAR) -> DataFrame:
 def city_sales(w, feeds: Feeds, year: int = YEAR) -> DataFrame:
     """Sales per city, each store placed in the city opening stock gives it."""
     cities = store_cities(feeds.raw("stock_begin"))
-    sales = w.fact_sales.where(in_year("sales_date", year))
+    sales = w.fact_sales.where(w.in_year("sales_date", year))
     per_store = sales.groupBy("store").agg(F.sum("sales_dollars").alias("d"))
     placed = per_store.join(cities, F.col("store") == F.col("__store"), "left")
     return placed.groupBy(F.col("__city").alias("city")).agg(

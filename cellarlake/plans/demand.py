@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import in_year
 from .kpis import YEAR
 from .warehouse import WAREHOUSE_TABLES_SQL as _W
 
@@ -27,7 +26,7 @@ def product_demand_trend(w, year: int = YEAR) -> DataFrame:
     sum((m - 6.5)(u_m - mean u)) / 143 = (sum(m u_m) - 6.5 sum(u_m)) / 143,
     and the intercept mean u - 6.5 slope.
     """
-    sales = w.fact_sales.where(in_year("sales_date", year))
+    sales = w.fact_sales.where(w.in_year("sales_date", year))
     month = F.month("sales_date")
     per_product = sales.groupBy("product_id").agg(
         F.sum("sales_quantity").cast("bigint").alias("total_units"),
@@ -53,7 +52,7 @@ def monthly_demand_forecast(w, year: int = YEAR, alpha: float = SMOOTHING,
     reorder_units: what tops the closing stock up to forecast + safety stock.
     Store-products with closing stock but no sales forecast 0.
     """
-    sales = w.fact_sales.where(in_year("sales_date", year))
+    sales = w.fact_sales.where(w.in_year("sales_date", year))
     monthly = sales.groupBy("store", "product_id", F.month("sales_date").alias("m")).agg(
         F.sum("sales_quantity").cast("double").alias("u"))
     per_pair = monthly.groupBy("store", "product_id").agg(

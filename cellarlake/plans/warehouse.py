@@ -15,10 +15,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import in_year, year_is
 from ..functions.numbers import MONEY, is_plain_number
 from ..functions.text import blank_to_null, strip_text
 from ..operators.joins import sized
@@ -256,6 +256,11 @@ class Warehouse:
     def __init__(self, feeds: Feeds):
         self.feeds = feeds
 
+    def in_year(self, column: str, year: int) -> Column:
+        """Year predicate for a fact date: its dates are parsed from text
+        within the same plan, so the date is compared once."""
+        return year_is(column, year)
+
     @classmethod
     def from_feeds_dir(cls, spark: SparkSession, feeds_dir: str) -> "Warehouse":
         return cls(Feeds.read(spark, feeds_dir))
@@ -347,6 +352,11 @@ class StoredWarehouse(Warehouse):
         self.spark, self.location = spark, location.rstrip("/")
         self._built: dict[str, Built] = {}
 
+    def in_year(self, column: str, year: int) -> Column:
+        """Year predicate for a stored fact date: a range that Parquet
+        statistics can use to skip row groups."""
+        return in_year(column, year)
+
     def built(self, table: str) -> Built:
         if table not in self._built:
             df = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(
@@ -394,28 +404,21 @@ def write_warehouse(w: Warehouse, location: str) -> DataFrame:
 
     Each table replaces earlier output at ``location/<table>``; the rows
     left out go to ``location/rejected``, partitioned by table name, with
-    their reason, so a rerun replaces rather than duplicates. Keyed fact
-    feeds are persisted while kept and left-out rows are written, so each
-    feed is joined once. Returns (table_name, rows_written, rows_rejected),
-    counted while writing.
+    their reason, so a rerun replaces rather than duplicates. Kept and
+    left-out rows are separate plans: each reads only the columns it needs,
+    which costs less than caching every cleaned column of a feed. Returns
+    (table_name, rows_written, rows_rejected), counted while writing.
     """
     location = location.rstrip("/")
     written = {}
-    sources = [w.built(n).source for n in LOAD_ORDER if w.built(n).source is not None]
-    for source in sources:
-        source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in LOAD_ORDER:
-            written[name] = _write_counted(w.built(name).table, f"{location}/{name}")
-        seen = Observation()
-        left_out = rejected_rows(w)
-        counts = [F.count(F.when(F.col("table_name") == n, 1)).alias(n) for n in LOAD_ORDER]
-        (left_out.observe(seen, *counts).write.mode("overwrite")
-         .partitionBy("table_name").parquet(f"{location}/rejected"))
-        rejected = seen.get
-    finally:
-        for source in sources:
-            source.unpersist()
+    for name in LOAD_ORDER:
+        written[name] = _write_counted(w.built(name).table, f"{location}/{name}")
+    seen = Observation()
+    left_out = rejected_rows(w)
+    counts = [F.count(F.when(F.col("table_name") == n, 1)).alias(n) for n in LOAD_ORDER]
+    (left_out.observe(seen, *counts).write.mode("overwrite")
+     .partitionBy("table_name").parquet(f"{location}/rejected"))
+    rejected = seen.get
     spark = w.built(LOAD_ORDER[0]).table.sparkSession
     summary = [(n, written[n], int(rejected.get(n, 0))) for n in LOAD_ORDER]
     return spark.createDataFrame(summary, "table_name string, rows_written bigint, "

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_date
 from ..functions.numbers import MONEY
-from ..functions.text import clean_text
+from ..functions.text import clean_text, strip_text
 from ..schemas import FEED_COLUMNS, FEEDS, INT, TEXT
 from ..schemas import MONEY as MONEY_KIND
 
@@ -35,10 +35,10 @@ def staged_column(name: str, kind: str, source: Column | None = None) -> Column:
         return col.cast("bigint").alias(name)
     if kind == MONEY_KIND:
         return col.cast(MONEY).alias(name)
-    text = clean_text(col.cast("string"))
     if kind == TEXT:
-        return text.alias(name)
-    return parse_date(text, kind).alias(name)
+        return clean_text(col.cast("string")).alias(name)
+    # Null placeholders never have a date's shape, so stripping is enough.
+    return parse_date(strip_text(col.cast("string")), kind).alias(name)
 
 
 def stage_feed(raw: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -61,6 +61,19 @@ def bad_date_flags(raw: DataFrame, name: str) -> Column:
     return sum(flags[1:], flags[0]) if flags else F.lit(0)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan has
+    fewer partitions than that: a feed delivered as one large row group
+    would otherwise be parsed by one task. Spark sorts rows locally before a
+    round-robin split, so a retried task sends each row to the same place;
+    unused columns are still pruned. Well-split feeds pass through without a
+    shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 @dataclass
 class Feeds:
     """The six raw feeds of one data set, as stored and as staged."""
@@ -80,7 +93,7 @@ class Feeds:
         return getattr(self, name)
 
     def staged(self, name: str) -> DataFrame:
-        return stage_feed(self.raw(name), name)
+        return stage_feed(spread(self.raw(name)), name)
 
     def items(self):
         return [(name, self.raw(name)) for name in FEEDS]
