@@ -311,21 +311,28 @@ def vendor_lead_time_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # --- validation, loading and exports ------------------------------------------------
 
+def _dimension_rows(w: Warehouse) -> dict[str, int | None]:
+    return {n: w.rows(n) for n in ("dim_vendor", "dim_product", "dim_purchase_order")}
+
+
 def validate_tables_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Row counts of each warehouse table after each validation step."""
-    return loading.validate_tables(_warehouse(spark, feeds_dir).tables()).counts
+    w = _warehouse(spark, feeds_dir)
+    return loading.validate_tables(w.tables(), _dimension_rows(w)).counts
 
 
 def load_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Validate and store the warehouse (overwrite); return what is stored."""
     store = TableStore(spark, new_run_dir(spark, "stored"))
-    return loading.load_warehouse(_warehouse(spark, feeds_dir).tables(), store)
+    w = _warehouse(spark, feeds_dir)
+    return loading.load_warehouse(w.tables(), store, rows=_dimension_rows(w))
 
 
 def audit_loaded_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load the warehouse, then audit the stored keys and references."""
     store = TableStore(spark, new_run_dir(spark, "stored"))
-    loading.load_warehouse(_warehouse(spark, feeds_dir).tables(), store).collect()
+    w = _warehouse(spark, feeds_dir)
+    loading.load_warehouse(w.tables(), store, rows=_dimension_rows(w)).collect()
     return loading.audit_stored(store)
 
 
