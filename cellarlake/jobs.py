@@ -297,6 +297,11 @@ def invoice_receipt_match_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.invoice_receipt_match(Feeds.read(spark, feeds_dir))
 
 
+def vendor_fill_rate_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Billed against received units and dollars per vendor, with fill rate."""
+    return analytics.vendor_fill_rate(Feeds.read(spark, feeds_dir))
+
+
 def vendor_payment_terms_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.vendor_payment_terms(_warehouse(spark, feeds_dir))
 

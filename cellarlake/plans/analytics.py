@@ -279,6 +279,34 @@ def invoice_receipt_match(feeds: Feeds) -> DataFrame:
                          "received_dollars", "lines", status.alias("status"))
 
 
+def vendor_fill_rate(feeds: Feeds) -> DataFrame:
+    """How completely each vendor delivers what it bills.
+
+    Per vendor number on the invoices: invoiced POs, billed and received
+    units and dollars over those POs, the units fill rate (received over
+    billed, null when nothing was billed) and how many POs arrived short,
+    over, exactly or not at all. Built on the per-PO match, so each PO
+    counts once however many copies of its invoice were sent.
+    """
+    matched = invoice_receipt_match(feeds).where(F.col("status") != "no_invoice")
+    vendors = (feeds.invoice_headers.where(F.col("PONumber").isNotNull())
+               .groupBy(F.col("PONumber").alias("po_number"))
+               .agg(F.min("VendorNumber").alias("vendor_number")))
+    per_po = matched.join(vendors, "po_number", "inner")
+    per_vendor = per_po.groupBy("vendor_number").agg(
+        F.count(F.lit(1)).alias("po_count"),
+        F.sum("billed_quantity").cast("bigint").alias("billed_units"),
+        F.sum("received_quantity").cast("bigint").alias("received_units"),
+        total("billed_dollars").alias("billed_dollars"),
+        total("received_dollars").alias("received_dollars"),
+        *[F.count_if(F.col("status") == s).alias(f"pos_{s}")
+          for s in ("matched", "short", "over", "no_receipts")])
+    return per_vendor.select(
+        "vendor_number", "po_count", "billed_units", "received_units", "billed_dollars",
+        "received_dollars", ratio("received_units", "billed_units").alias("fill_rate_units"),
+        "pos_matched", "pos_short", "pos_over", "pos_no_receipts")
+
+
 def vendor_payment_terms(w, year: int = YEAR) -> DataFrame:
     """Days from order to invoice and invoice to payment per vendor, and the
     payments made after the year."""
@@ -519,3 +547,25 @@ FROM fact_purchases f JOIN dim_purchase_order o USING (po_id)
 WHERE f.receiving_date IS NOT NULL AND o.po_date IS NOT NULL GROUP BY 1
 """
 
+
+VENDOR_FILL_RATE_SQL = """
+WITH inv AS (SELECT DISTINCT PONumber, VendorNumber, Quantity, Dollars FROM invoice_headers
+             WHERE PONumber IS NOT NULL),
+rec AS (SELECT PONumber, sum(Quantity) AS q, sum(Dollars) AS d, count(*) AS n
+        FROM receipt_lines WHERE PONumber IS NOT NULL GROUP BY 1),
+t AS (SELECT i.VendorNumber AS vendor_number, i.Quantity AS bq, i.Dollars AS bd,
+             coalesce(r.q, 0) AS rq, coalesce(r.d, 0) AS rd, coalesce(r.n, 0) AS n
+      FROM inv i LEFT JOIN rec r USING (PONumber)),
+s AS (SELECT *, CASE WHEN n = 0 THEN 'no_receipts' WHEN rq = bq AND rd = bd THEN 'matched'
+                     WHEN rq < bq THEN 'short' WHEN rq > bq THEN 'over'
+                     ELSE 'dollars_differ' END AS status FROM t)
+SELECT vendor_number, count(*) AS po_count, sum(bq)::BIGINT AS billed_units,
+       sum(rq)::BIGINT AS received_units, sum(bd)::DECIMAL(38,2) AS billed_dollars,
+       sum(rd)::DECIMAL(38,2) AS received_dollars,
+       CASE WHEN sum(bq) <> 0 THEN sum(rq)::DOUBLE / sum(bq) END AS fill_rate_units,
+       count(*) FILTER (WHERE status = 'matched') AS pos_matched,
+       count(*) FILTER (WHERE status = 'short') AS pos_short,
+       count(*) FILTER (WHERE status = 'over') AS pos_over,
+       count(*) FILTER (WHERE status = 'no_receipts') AS pos_no_receipts
+FROM s GROUP BY 1
+"""

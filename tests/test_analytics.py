@@ -29,6 +29,7 @@ CASES = {
     "vendor_payment_terms": (jobs.vendor_payment_terms_job, a.VENDOR_PAYMENT_TERMS_SQL),
     "vendor_purchase_summary": (jobs.vendor_purchase_summary_job, a.VENDOR_PURCHASE_SUMMARY_SQL),
     "vendor_lead_time": (jobs.vendor_lead_time_job, a.VENDOR_LEAD_TIME_SQL),
+    "vendor_fill_rate": (jobs.vendor_fill_rate_job, a.VENDOR_FILL_RATE_SQL),
 }
 
 
