@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,19 +76,27 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
     Returns the numbered frame and its row count. Rows equal in every order
     column get consecutive numbers in no set order, so give a total order
     where the numbers must be reproducible.
+
+    On the distributed path the input is cached while it is counted,
+    sampled for range bounds and checkpointed, so it is computed once.
     """
     base = start if isinstance(start, Column) else F.lit(start)
-    rows = df.count()
-    if rows <= SINGLE_TASK_MAX_ROWS and partitions is None:
+    columns = [F.col(c) for c in df.columns]
+    rows = df.count() if partitions is None else None
+    if rows is not None and rows <= SINGLE_TASK_MAX_ROWS:
         order = Window.orderBy(*_order_columns(order_by))
         return df.select((F.row_number().over(order) - 1 + base).cast("bigint").alias(id_col),
-                         *[F.col(c) for c in df.columns]), rows
-    ranged = _range_numbered(df, order_by, partitions, rows)
+                         *columns), rows
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = _range_numbered(source, order_by, partitions, rows)
+    finally:
+        source.unpersist()
     offsets, count, _ = _partition_offsets(ranged)
     numbered = ranged.join(F.broadcast(offsets), _PART)
     return numbered.select(
         (F.col("__row_offset") + F.col(_POS) + base).cast("bigint").alias(id_col),
-        *[F.col(c) for c in df.columns]), count
+        *columns), count
 
 
 def with_rank_and_running_total(df: DataFrame, order_by: Sequence[str | Column],
