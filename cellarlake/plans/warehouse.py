@@ -12,6 +12,7 @@ brand), so they do not depend on file order or partitioning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import in_year, year_is
 from ..functions.numbers import MONEY, is_plain_number
-from ..functions.text import blank_to_null, strip_text
+from ..functions.text import blank_to_null, clean_text, strip_text
 from ..operators.joins import sized
 from ..operators.ordering import with_dense_ids
-from ..schemas import LOAD_ORDER, WAREHOUSE_SCHEMAS
-from ..sources.feeds import Feeds
+from ..schemas import DIMENSIONS, FACTS, FEED_COLUMNS, LOAD_ORDER, WAREHOUSE_SCHEMAS
+from ..sources.feeds import Feeds, stage_feed
 
 UNKNOWN_PRODUCT, UNKNOWN_PO, NO_VENDOR = "unknown_product", "unknown_po", "no_vendor"
 NULL_SIZE, BAD_VOLUME, KEPT = "null_size", "bad_volume", "kept"
@@ -157,32 +158,41 @@ def build_dim_product(price_list: DataFrame, dim_vendor: Built) -> Built:
 
 
 # --- facts ------------------------------------------------------------------
+# Fact builders take a raw feed. They join on the (typed) keys first and
+# clean only the rows they keep, so parsing and trimming are never spent on
+# rows that are rejected; rejected rows keep their raw values and a reason.
 
 def _product_keys(dim_product: Built) -> DataFrame:
     keys = dim_product.table.select(F.col("brand").alias("__brand"), "product_id")
     return sized(keys, dim_product.rows)
 
 
-def _split(keyed: DataFrame, reason: Column, table: str, columns: list[Column]) -> Built:
+def _key(column: str) -> Column:
+    """A feed's key column in its typed (bigint) form."""
+    return F.col(column).cast("bigint")
+
+
+def _split(keyed: DataFrame, reason: Column, feed: str, table: str, keep: tuple[str, ...],
+           columns: list[Column]) -> Built:
     keyed = keyed.withColumn("reason", reason)
-    kept = _conform(keyed.where(F.col("reason").isNull()).select(*columns), table)
-    rejected = keyed.where(F.col("reason").isNotNull())
+    staged = stage_feed(keyed.where(F.col("reason").isNull()), feed, keep=keep)
+    kept = _conform(staged.select(*columns), table)
+    raw_columns = [c for c, _ in FEED_COLUMNS[feed]]
+    rejected = keyed.where(F.col("reason").isNotNull()).select(*raw_columns, "reason")
     return Built(kept, rejected, None, keyed)
 
 
 def build_fact_sales(sales: DataFrame, dim_product: Built) -> Built:
     """Sales lines keyed to their product; lines of unknown products are
     rejected. Repeated identical lines stay separate rows."""
-    keyed = sales.join(_product_keys(dim_product), F.col("Brand") == F.col("__brand"), "left")
+    keyed = sales.join(_product_keys(dim_product), _key("Brand") == F.col("__brand"), "left")
     reason = F.when(F.col("product_id").isNull(), F.lit(UNKNOWN_PRODUCT))
-    built = _split(keyed, reason, "fact_sales", [
-        strip_text("InventoryId").alias("inventory_id"), F.col("Store").alias("store"),
+    return _split(keyed, reason, "store_sales", "fact_sales", ("product_id",), [
+        F.col("InventoryId").alias("inventory_id"), F.col("Store").alias("store"),
         F.col("SalesQuantity").alias("sales_quantity"),
         F.col("SalesDollars").alias("sales_dollars"), F.col("SalesPrice").alias("sales_price"),
         F.col("SalesDate").alias("sales_date"), F.col("ExciseTax").alias("excise_tax"),
         "product_id"])
-    built.rejected = built.rejected.drop("__brand", "product_id")
-    return built
 
 
 def build_fact_purchases(receipts: DataFrame, dim_product: Built,
@@ -192,56 +202,48 @@ def build_fact_purchases(receipts: DataFrame, dim_product: Built,
     orders = sized(dim_purchase_order.table.select(F.col("po_number").alias("__po"), "po_id"),
                    dim_purchase_order.rows)
     keyed = (receipts
-             .join(_product_keys(dim_product), F.col("Brand") == F.col("__brand"), "left")
-             .join(orders, F.col("PONumber") == F.col("__po"), "left"))
+             .join(_product_keys(dim_product), _key("Brand") == F.col("__brand"), "left")
+             .join(orders, _key("PONumber") == F.col("__po"), "left"))
     reason = (F.when(F.col("product_id").isNull(), F.lit(UNKNOWN_PRODUCT))
               .when(F.col("po_id").isNull(), F.lit(UNKNOWN_PO)))
-    built = _split(keyed, reason, "fact_purchases", [
-        strip_text("InventoryId").alias("inventory_id"), F.col("Store").alias("store"),
+    return _split(keyed, reason, "receipt_lines", "fact_purchases", ("product_id", "po_id"), [
+        F.col("InventoryId").alias("inventory_id"), F.col("Store").alias("store"),
         F.col("ReceivingDate").alias("receiving_date"), F.col("Quantity").alias("quantity"),
         F.col("Dollars").alias("dollars"), "po_id", "product_id"])
-    built.rejected = built.rejected.drop("__brand", "product_id", "__po", "po_id")
-    return built
 
 
 def store_cities(stock_begin: DataFrame) -> DataFrame:
     """(store, city) for stores with exactly one distinct city in opening stock."""
-    cities = stock_begin.select("Store", blank_to_null("City").alias("city")) \
+    cities = stock_begin.select(_key("Store").alias("Store"), clean_text("City").alias("city")) \
         .where(F.col("city").isNotNull())
     per_store = cities.groupBy("Store").agg(F.min("city").alias("lo"), F.max("city").alias("hi"))
     return per_store.where(F.col("lo") == F.col("hi")).select(
         F.col("Store").alias("__store"), F.col("lo").alias("__city"))
 
 
-def _build_stock(snapshot: DataFrame, dim_product: Built, table: str, date_col: str,
-                 date_name: str, city: Column) -> Built:
-    keyed = snapshot.join(_product_keys(dim_product), F.col("Brand") == F.col("__brand"), "left")
-    reason = F.when(F.col("product_id").isNull(), F.lit(UNKNOWN_PRODUCT))
-    return _split(keyed, reason, table, [
-        strip_text("InventoryId").alias("inventory_id"), F.col("Store").alias("store"),
-        city.alias("city"), F.col("onHand").alias("on_hand"),
-        F.col(date_col).alias(date_name), "product_id"])
-
-
 def build_fact_inventory_begin(stock_begin: DataFrame, dim_product: Built) -> Built:
     """Opening stock keyed to products; rows of unknown products rejected."""
-    built = _build_stock(stock_begin, dim_product, "fact_inventory_begin", "startDate",
-                         "start_date", blank_to_null("City"))
-    built.rejected = built.rejected.drop("__brand", "product_id")
-    return built
+    keyed = stock_begin.join(_product_keys(dim_product), _key("Brand") == F.col("__brand"),
+                             "left")
+    reason = F.when(F.col("product_id").isNull(), F.lit(UNKNOWN_PRODUCT))
+    return _split(keyed, reason, "stock_begin", "fact_inventory_begin", ("product_id",), [
+        F.col("InventoryId").alias("inventory_id"), F.col("Store").alias("store"),
+        F.col("City").alias("city"), F.col("onHand").alias("on_hand"),
+        F.col("startDate").alias("start_date"), "product_id"])
 
 
 def build_fact_inventory_end(stock_end: DataFrame, stock_begin: DataFrame,
                              dim_product: Built) -> Built:
     """Closing stock keyed to products. A missing city is taken from the
     store's single city in opening stock; the inventory id is left as is."""
-    with_city = stock_end.join(store_cities(stock_begin),
-                               F.col("Store") == F.col("__store"), "left")
-    city = F.coalesce(blank_to_null("City"), F.col("__city"))
-    built = _build_stock(with_city, dim_product, "fact_inventory_end", "endDate",
-                         "end_date", city)
-    built.rejected = built.rejected.drop("__brand", "product_id", "__store", "__city")
-    return built
+    keyed = (stock_end
+             .join(_product_keys(dim_product), _key("Brand") == F.col("__brand"), "left")
+             .join(store_cities(stock_begin), _key("Store") == F.col("__store"), "left"))
+    reason = F.when(F.col("product_id").isNull(), F.lit(UNKNOWN_PRODUCT))
+    return _split(keyed, reason, "stock_end", "fact_inventory_end", ("product_id", "__city"), [
+        F.col("InventoryId").alias("inventory_id"), F.col("Store").alias("store"),
+        F.coalesce(F.col("City"), F.col("__city")).alias("city"),
+        F.col("onHand").alias("on_hand"), F.col("endDate").alias("end_date"), "product_id"])
 
 
 # --- the whole warehouse ----------------------------------------------------
@@ -283,21 +285,21 @@ class Warehouse:
 
     @cached_property
     def sales(self) -> Built:
-        return build_fact_sales(self.feeds.staged("store_sales"), self.product)
+        return build_fact_sales(self.feeds.spread("store_sales"), self.product)
 
     @cached_property
     def purchases(self) -> Built:
-        return build_fact_purchases(self.feeds.staged("receipt_lines"), self.product,
+        return build_fact_purchases(self.feeds.spread("receipt_lines"), self.product,
                                     self.purchase_order)
 
     @cached_property
     def inventory_begin(self) -> Built:
-        return build_fact_inventory_begin(self.feeds.staged("stock_begin"), self.product)
+        return build_fact_inventory_begin(self.feeds.spread("stock_begin"), self.product)
 
     @cached_property
     def inventory_end(self) -> Built:
-        return build_fact_inventory_end(self.feeds.staged("stock_end"),
-                                        self.feeds.staged("stock_begin"), self.product)
+        return build_fact_inventory_end(self.feeds.spread("stock_end"),
+                                        self.feeds.raw("stock_begin"), self.product)
 
     def built(self, table: str) -> Built:
         return {
@@ -399,28 +401,44 @@ def rejected_rows(w: Warehouse) -> DataFrame:
     return out
 
 
+def _write_rejected(w: Warehouse, location: str) -> dict[str, int]:
+    seen = Observation()
+    counts = [F.count(F.when(F.col("table_name") == n, 1)).alias(n) for n in LOAD_ORDER]
+    (rejected_rows(w).observe(seen, *counts).write.mode("overwrite")
+     .partitionBy("table_name").parquet(f"{location}/rejected"))
+    return {n: int(v) for n, v in seen.get.items()}
+
+
+# Spark jobs submitted at once by the warehouse writer: independent tables
+# are written concurrently so small tables do not leave cores idle.
+WRITERS = 4
+
+
 def write_warehouse(w: Warehouse, location: str) -> DataFrame:
     """Write the seven tables (dimensions first) and the rows left out.
 
     Each table replaces earlier output at ``location/<table>``; the rows
     left out go to ``location/rejected``, partitioned by table name, with
-    their reason, so a rerun replaces rather than duplicates. Kept and
-    left-out rows are separate plans: each reads only the columns it needs,
-    which costs less than caching every cleaned column of a feed. Returns
-    (table_name, rows_written, rows_rejected), counted while writing.
+    their reason, so a rerun replaces rather than duplicates. The three
+    dimensions are written together, then the four facts and the rejected
+    rows together, as concurrent Spark jobs. Kept and left-out rows are
+    separate plans: each reads only the columns it needs, which costs less
+    than caching every cleaned column of a feed. Returns (table_name,
+    rows_written, rows_rejected), counted while writing.
     """
     location = location.rstrip("/")
-    written = {}
-    for name in LOAD_ORDER:
-        written[name] = _write_counted(w.built(name).table, f"{location}/{name}")
-    seen = Observation()
-    left_out = rejected_rows(w)
-    counts = [F.count(F.when(F.col("table_name") == n, 1)).alias(n) for n in LOAD_ORDER]
-    (left_out.observe(seen, *counts).write.mode("overwrite")
-     .partitionBy("table_name").parquet(f"{location}/rejected"))
-    rejected = seen.get
+    written: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        dims = {n: pool.submit(_write_counted, w.built(n).table, f"{location}/{n}")
+                for n in DIMENSIONS}
+        written.update({n: f.result() for n, f in dims.items()})
+        facts = {n: pool.submit(_write_counted, w.built(n).table, f"{location}/{n}")
+                 for n in FACTS}
+        rejected_job = pool.submit(_write_rejected, w, location)
+        written.update({n: f.result() for n, f in facts.items()})
+        rejected = rejected_job.result()
     spark = w.built(LOAD_ORDER[0]).table.sparkSession
-    summary = [(n, written[n], int(rejected.get(n, 0))) for n in LOAD_ORDER]
+    summary = [(n, written[n], rejected.get(n, 0)) for n in LOAD_ORDER]
     return spark.createDataFrame(summary, "table_name string, rows_written bigint, "
                                           "rows_rejected bigint")
 

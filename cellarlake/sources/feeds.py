@@ -92,8 +92,13 @@ class Feeds:
     def raw(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def spread(self, name: str) -> DataFrame:
+        """The raw feed, spread over the cores when it arrives in too few
+        splits."""
+        return spread(self.raw(name))
+
     def staged(self, name: str) -> DataFrame:
-        return stage_feed(spread(self.raw(name)), name)
+        return stage_feed(self.spread(name), name)
 
     def items(self):
         return [(name, self.raw(name)) for name in FEEDS]
