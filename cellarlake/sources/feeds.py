@@ -61,6 +61,11 @@ def bad_date_flags(raw: DataFrame, name: str) -> Column:
     return sum(flags[1:], flags[0]) if flags else F.lit(0)
 
 
+# Feeds with one row per sales or receipt line: they grow with trading
+# volume, while catalogue, invoice and stock feeds stay far smaller.
+LINE_FEEDS = ("store_sales", "receipt_lines")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread round-robin over the cluster's cores when its scan has
     fewer partitions than that: a feed delivered as one large row group
@@ -93,9 +98,10 @@ class Feeds:
         return getattr(self, name)
 
     def spread(self, name: str) -> DataFrame:
-        """The raw feed, spread over the cores when it arrives in too few
-        splits."""
-        return spread(self.raw(name))
+        """The raw feed; a line-level feed is spread over the cores when it
+        arrives in too few splits."""
+        raw = self.raw(name)
+        return spread(raw) if name in LINE_FEEDS else raw
 
     def staged(self, name: str) -> DataFrame:
         return stage_feed(self.spread(name), name)
