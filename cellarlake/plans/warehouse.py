@@ -87,8 +87,11 @@ def canonical_vendor_names(invoices: DataFrame, price_list: DataFrame) -> DataFr
 # --- dimensions -------------------------------------------------------------
 
 def build_dim_vendor(invoices: DataFrame) -> Built:
-    """One row per vendor number on the invoices, with its canonical name."""
-    vendors = invoice_vendor_names(invoices).select(
+    """One row per vendor number on the invoices, with its canonical name
+    (null when every name it carries is blank)."""
+    numbers = invoices.where(F.col("VendorNumber").isNotNull()) \
+        .select(F.col("VendorNumber").alias("vendor_number")).distinct()
+    vendors = numbers.join(invoice_vendor_names(invoices), "vendor_number", "left").select(
         "vendor_number", F.col("canonical_name").alias("vendor_name"))
     numbered, rows = with_dense_ids(vendors, ["vendor_number"], "vendor_id")
     return Built(_conform(numbered, "dim_vendor"), None, rows)
@@ -481,9 +484,11 @@ inv_canonical AS (
   SELECT vendor_number, arg_min(name, (-pos, name)) AS canonical_name
   FROM inv_names GROUP BY vendor_number),
 dim_vendor AS (
-  SELECT row_number() OVER (ORDER BY vendor_number)::BIGINT AS vendor_id, vendor_number,
-         canonical_name AS vendor_name
-  FROM inv_canonical),
+  SELECT row_number() OVER (ORDER BY n.vendor_number)::BIGINT AS vendor_id, n.vendor_number,
+         c.canonical_name AS vendor_name
+  FROM (SELECT DISTINCT VendorNumber AS vendor_number FROM invoice_headers
+        WHERE VendorNumber IS NOT NULL) n
+  LEFT JOIN inv_canonical c USING (vendor_number)),
 po_rows AS (
   SELECT DISTINCT ON (PONumber) PONumber AS po_number,
          {_date_sql('PODate')} AS po_date, {_date_sql('InvoiceDate')} AS invoice_date,

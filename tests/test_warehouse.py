@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from cellarlake.plans import warehouse as wh
-from cellarlake.plans.warehouse import Warehouse, canonical_vendor_names, clean_price_list
+from cellarlake.functions.text import clean_text
+from cellarlake.plans.warehouse import (Warehouse, build_dim_vendor, canonical_vendor_names,
+                                        clean_price_list)
 from cellarlake.schemas import WAREHOUSE_SCHEMAS
 
 from .compare import assert_same_rows
@@ -80,3 +82,14 @@ def test_canonical_name_rules(spark):
     assert rows[(1, "acme")] == "ACME"
     assert rows[(2, "Bee")] == "Ant"
     assert rows[(3, "Cat")] == "Cat" and rows[(3, "Cat Ltd")] == "Cat Ltd"
+
+
+def test_vendor_with_only_blank_names_is_kept(spark):
+    # Made-up invoices: vendor 2 only ever sends a blank name.
+    invoices = spark.createDataFrame(
+        [(1, 10, "Acme"), (2, 11, "   "), (2, 12, None)],
+        "VendorNumber bigint, PONumber bigint, VendorName string")
+    staged = invoices.withColumn("VendorName", clean_text("VendorName"))
+    rows = {r.vendor_number: (r.vendor_id, r.vendor_name)
+            for r in build_dim_vendor(staged).table.collect()}
+    assert rows == {1: (1, "Acme"), 2: (2, None)}
