@@ -61,10 +61,17 @@ def monthly_demand_forecast(w, year: int = YEAR, alpha: float = SMOOTHING,
     mean = F.col("s1") / F.lit(12.0)
     variance = F.greatest(F.col("s2") / F.lit(12.0) - mean * mean, F.lit(0.0))
     demand = per_pair.select("store", "product_id", "forecast",
-                             (F.lit(z) * F.sqrt(variance)).alias("safety_stock"))
-    stock = w.fact_inventory_end.groupBy("store", "product_id").agg(
-        F.sum("on_hand").cast("bigint").alias("on_hand"))
-    both = demand.join(stock, ["store", "product_id"], "full")
+                             (F.lit(z) * F.sqrt(variance)).alias("safety_stock"),
+                             F.lit(None).cast("bigint").alias("on_hand"))
+    stock = w.fact_inventory_end.select("store", "product_id",
+                                        F.lit(None).cast("double").alias("forecast"),
+                                        F.lit(None).cast("double").alias("safety_stock"),
+                                        "on_hand")
+    # Demand and closing stock meet in one grouped pass over their union
+    # rather than a full outer join of the two.
+    both = demand.unionByName(stock).groupBy("store", "product_id").agg(
+        F.max("forecast").alias("forecast"), F.max("safety_stock").alias("safety_stock"),
+        F.sum("on_hand").alias("on_hand"))
     forecast = F.coalesce("forecast", F.lit(0.0))
     safety = F.coalesce("safety_stock", F.lit(0.0))
     on_hand = F.coalesce("on_hand", F.lit(0)).cast("bigint")
