@@ -434,3 +434,8 @@ def product_demand_trend_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def monthly_demand_forecast_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return demand.monthly_demand_forecast(_warehouse(spark, feeds_dir))
+
+
+def store_reorder_plan_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store-products to reorder, with the point and quantity."""
+    return demand.store_reorder_plan(_warehouse(spark, feeds_dir))

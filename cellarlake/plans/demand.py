@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import sized
 from .kpis import YEAR
 from .warehouse import WAREHOUSE_TABLES_SQL as _W
 
@@ -81,6 +82,44 @@ def monthly_demand_forecast(w, year: int = YEAR, alpha: float = SMOOTHING,
                        order.alias("reorder_units"))
 
 
+# Days in the month the forecast covers, to turn it into a daily rate.
+DAYS_PER_MONTH = 30
+
+
+def product_lead_days(w) -> DataFrame:
+    """Mean days from PO date to receipt per product, over its receipt lines
+    with both dates (lines are counted per PO and date before meeting the
+    PO dimension)."""
+    lines = (w.fact_purchases.where(F.col("receiving_date").isNotNull())
+             .groupBy("product_id", "po_id", "receiving_date")
+             .agg(F.count(F.lit(1)).alias("n")))
+    orders = sized(w.dim_purchase_order.select("po_id", "po_date"), w.rows("dim_purchase_order"))
+    dated = lines.join(orders, "po_id", "inner").where(F.col("po_date").isNotNull())
+    return dated.groupBy("product_id").agg(
+        (F.sum(F.datediff("receiving_date", "po_date") * F.col("n")).cast("double")
+         / F.sum("n")).alias("lead_days"))
+
+
+def store_reorder_plan(w, year: int = YEAR) -> DataFrame:
+    """Store-products whose closing stock will not cover demand until a new
+    order arrives, and how much to order.
+
+    reorder_point = daily forecast x the product's lead days (0 when it was
+    never received) + safety stock; a pair is listed when its closing stock
+    is below that point, with order_units topping it up to the reorder
+    point plus a month of forecast demand.
+    """
+    plan = monthly_demand_forecast(w, year)
+    lead = sized(product_lead_days(w), w.rows("dim_product"))
+    daily = F.col("forecast_units") / F.lit(float(DAYS_PER_MONTH))
+    point = daily * F.coalesce(F.col("lead_days"), F.lit(0.0)) + F.col("safety_stock")
+    joined = plan.join(lead, "product_id", "left").withColumn("reorder_point", point)
+    short = joined.where(F.col("on_hand") < F.col("reorder_point"))
+    order = F.ceil(F.col("reorder_point") + F.col("forecast_units") - F.col("on_hand"))
+    return short.select("store", "product_id", "on_hand", "forecast_units", "lead_days",
+                        "reorder_point", order.cast("bigint").alias("order_units"))
+
+
 PRODUCT_DEMAND_TREND_SQL = _W + """
 , u AS (SELECT product_id, sum(sales_quantity) AS total_units,
                sum(month(sales_date) * sales_quantity) AS moment

@@ -92,3 +92,25 @@ def test_forecast_matches_brute_force(spark):
         assert row.safety_stock == pytest.approx(safety, abs=1e-6)
         assert row.on_hand == on_hand
         assert row.reorder_units == max(math.ceil(level + safety - on_hand - 1e-9), 0)
+
+
+def test_reorder_plan_matches_brute_force(spark):
+    w = Warehouse.from_feeds_dir(spark, feeds_dir("sf0.001"))
+    got = {(r.store, r.product_id): r for r in demand.store_reorder_plan(w).collect()}
+    plan = {(r.store, r.product_id): r for r in demand.monthly_demand_forecast(w).collect()}
+    purchases = w.fact_purchases.toPandas()
+    orders = w.dim_purchase_order.toPandas()[["po_id", "po_date"]]
+    lines = purchases.merge(orders, on="po_id").dropna(subset=["receiving_date", "po_date"])
+    lines["days"] = (pd.to_datetime(lines.receiving_date) - pd.to_datetime(lines.po_date)).dt.days
+    lead = lines.groupby("product_id").days.mean().to_dict()
+    want = {}
+    for key, row in plan.items():
+        days = lead.get(key[1])
+        point = row.forecast_units / demand.DAYS_PER_MONTH * (days or 0.0) + row.safety_stock
+        if row.on_hand < point:
+            want[key] = (point, math.ceil(point + row.forecast_units - row.on_hand - 1e-9), days)
+    assert set(got) == set(want) and got
+    for key, (point, units, days) in want.items():
+        assert got[key].reorder_point == pytest.approx(point, abs=1e-9)
+        assert got[key].order_units == units
+        assert (got[key].lead_days is None) == (days is None)
