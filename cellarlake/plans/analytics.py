@@ -11,7 +11,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import MONEY, TOTAL, ratio, total
@@ -223,8 +223,8 @@ def excise_tax_by_month(w, year: int = YEAR) -> DataFrame:
 def classification_sales_mix(w, year: int = YEAR) -> DataFrame:
     """Dollars and units per product class, with each class's dollar share.
 
-    The share divides by a total over the per-class rows, a handful of
-    rows however large the sales.
+    The share divides by the year's total, a single aggregated value, so
+    no step gathers the per-class rows into one task.
     """
     sales = w.fact_sales.where(w.in_year("sales_date", year))
     per_product = sales.groupBy("product_id").agg(
@@ -232,7 +232,8 @@ def classification_sales_mix(w, year: int = YEAR) -> DataFrame:
     per_class = per_product.join(_product_prices(w), "product_id", "inner") \
         .groupBy("classification").agg(total("d").alias("dollars"),
                                        F.sum("u").cast("bigint").alias("units"))
-    everything = F.sum("dollars").over(Window.partitionBy(F.lit(1)))
+    grand = per_class.agg(F.sum("dollars").alias("t")).first()["t"]
+    everything = F.lit(grand).cast(TOTAL) if grand is not None else F.lit(None).cast(TOTAL)
     return per_class.select("classification", "dollars", "units",
                             ratio("dollars", everything).alias("share"))
 
