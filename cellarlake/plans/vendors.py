@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import WHITESPACE, normalize_name
-from ..operators.components import min_label_components
+from ..operators.components import connected_components
 from ..sources.feeds import Feeds
 
 # Feeds and their (vendor number, vendor name) columns.
@@ -25,7 +25,7 @@ def vendor_alias_groups(feeds: Feeds) -> DataFrame:
 
     Names are compared normalized (stripped, inner white space collapsed,
     lower case). Each feed is first reduced to its distinct (number, name)
-    pairs, so the graph has one edge per pair however many rows repeat it.
+    pairs, and each number is linked to the smallest one of its names.
     """
     pairs = None
     for feed, number, name in VENDOR_COLUMNS:
@@ -33,9 +33,12 @@ def vendor_alias_groups(feeds: Feeds) -> DataFrame:
                                       F.col(name).alias("raw_name")).distinct()
         pairs = part if pairs is None else pairs.unionByName(part)
     pairs = pairs.where(F.col("node").isNotNull())
-    edges = (pairs.where(F.col("raw_name").isNotNull())
-             .select("node", normalize_name("raw_name").alias("other")).distinct())
-    components = min_label_components(pairs.select("node"), edges)
+    named = (pairs.where(F.col("raw_name").isNotNull())
+             .select("node", normalize_name("raw_name").alias("name")).distinct())
+    first = named.groupBy("name").agg(F.min("node").alias("first"))
+    groups = connected_components(named.join(first, "name").select("node", "first"))
+    components = pairs.select("node").distinct().join(groups, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return components.join(sizes, "component").select(
         F.col("node").alias("vendor_number"), F.col("component").alias("group_id"), "group_size")

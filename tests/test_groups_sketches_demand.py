@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from cellarlake import jobs
-from cellarlake.operators.components import min_label_components
+from cellarlake.operators.components import connected_components
 from cellarlake.plans import demand, sketches, vendors
 from cellarlake.plans.warehouse import Warehouse
 
@@ -30,12 +30,15 @@ def test_matches_sql(spark, data_set, name, sql):
 
 
 def test_components_follow_chains(spark):
-    # Made-up graph: 1-a-2-b-3 is one chain, 4 stands alone, 5 and 6 share c.
-    nodes = spark.createDataFrame([(n,) for n in range(1, 7)], "node bigint")
-    edges = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b"), (5, "c"), (6, "c")],
-                                  "node bigint, other string")
-    got = {r.node: r.component for r in min_label_components(nodes, edges).collect()}
-    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5}
+    # Made-up graph: a path of 200 nodes, a star, a pair given twice, a node
+    # linked to itself and one linked to null.
+    path = [(n, n + 1) for n in range(1, 200)]
+    star = [(1000, n) for n in range(990, 999)]
+    edges = spark.createDataFrame(path + star + [(7001, 7000), (7000, 7001), (8, 8), (9000, 9000),
+                                                 (9001, None)], "a bigint, b bigint")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    want = {n: 1 for n in range(2, 201)} | {n: 990 for n in [*range(991, 999), 1000]} | {7001: 7000}
+    assert {n: c for n, c in got.items() if n != c} == want
 
 
 @pytest.mark.parametrize("data_set", DATA_SETS)
