@@ -13,7 +13,8 @@ def per_batch(make: Callable[[], Callable[[list[str]], list[tuple]]], returns: s
     """A column function that gives a struct of type ``returns`` per text.
 
     ``make`` runs once per task and returns the function that turns a list of
-    texts into one tuple each. Null texts arrive as empty ones.
+    texts into one tuple each. Null texts arrive as empty ones, a few at a time,
+    so that what is made from their words never fills the memory.
     """
     names = [field.split()[0] for field in returns.split(", ")]
 
@@ -21,11 +22,24 @@ def per_batch(make: Callable[[], Callable[[list[str]], list[tuple]]], returns: s
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         score = make()
         for texts in batches:
-            rows = score(["" if t is None else t for t in texts])
+            rows = [row for part in _few(texts) for row in score(part)]
             yield pd.DataFrame(rows, columns=names)
     return run
 
 
+def _few(texts: pd.Series, most: int = 1_000_000) -> Iterator[list]:
+    """Lists of texts with about ``most`` characters together."""
+    part, size = [], 0
+    for text in texts:
+        part.append("" if text is None else text)
+        size += len(part[-1])
+        if size >= most:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def with_fields(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
     """``df`` with the fields of a struct column as columns ``names``. A
     column of ``df`` that already has one of the names is replaced."""

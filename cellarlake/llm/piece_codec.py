@@ -133,7 +133,7 @@ def _model(path: str) -> tuple[PieceModel, dict[str, bytes]]:
     return PieceModel(path), {}
 
 
-def encode_texts(path: str, texts: list[str], most_known: int = 500_000) -> list[np.ndarray]:
+def encode_texts(path: str, texts: list[str], most_known: int = 300_000) -> list[np.ndarray]:
     """Piece ids of each text. Up to ``most_known`` words are remembered from
     one batch to the next."""
     model, known = _model(path)
