@@ -16,6 +16,7 @@ would be another one.
 from __future__ import annotations
 
 from array import array
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .columns import Memo, per_batch, with_fields
+from .columns import per_batch, with_fields
 
 SPACE = "▁"
 _MARKED_WORDS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -58,7 +59,8 @@ class PieceModel:
         self.words = (_MARKED_RUNS if all(_MARKED_RUNS.fullmatch(p) for p in self.id)
                       else _MARKED_WORDS)
         self.most_spaces = max((len(p) for p in self.id if not p.strip(SPACE)), default=1)
-        self.apart = Memo(self._stay_apart, most=1_000_000)
+        # By piece, those known to stay apart from it when they follow, or not.
+        self.follow: dict[str, dict[str, bool]] = defaultdict(dict)
 
     def merge(self, text: str) -> list[str]:
         """Merge neighbours of a short text: the best piece first, the
@@ -72,8 +74,11 @@ class PieceModel:
             parts[-left:2 - left] = ["".join(parts[-left:2 - left])]
         return parts
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        return self.merge("".join(pair)) == [p for p in pair if p]
+    def stays_apart(self, before: str, piece: str) -> bool:
+        """Whether two neighbouring pieces are what merging their text gives."""
+        apart = self.merge(before + piece) == [p for p in (before, piece) if p]
+        self.follow[before][piece] = apart
+        return apart
 
     def spaces(self, count: int) -> list[str]:
         """Pieces of a run of spaces. They all have the same score, so the run
@@ -82,10 +87,10 @@ class PieceModel:
         rest = self.merge(SPACE * (count - full * self.most_spaces))
         return [SPACE * self.most_spaces] * full + rest
 
-    def pieces(self, words: list[str]) -> dict[str, list[str]]:
+    def pieces(self, words: set[str]) -> dict[str, list[str]]:
         """Pieces of each distinct marked word."""
         found, last, before = {}, [""], ""
-        for word in sorted(set(words)):
+        for word in sorted(words):
             body = word.lstrip(SPACE)
             marked = word[max(0, len(word) - len(body) - 1):] if body else ""
             common = 0
@@ -94,8 +99,7 @@ class PieceModel:
                     break
                 common += 1
             del last[common + 1:]
-            for end in range(common + 1, len(marked) + 1):
-                last.append(self._last_piece(marked, end, last))
+            self._extend(last, marked)
             before = marked
             parts, end = [], len(marked)
             while end:
@@ -110,12 +114,19 @@ class PieceModel:
             found[word] = parts
         return found
 
-    def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        for start in range(max(0, end - self.reach.get(word[end - 2:end], 1)), end - 1):
-            piece = word[start:end]
-            if piece in self.id and self.apart[last[start], piece]:
-                return piece
-        return word[end - 1:end]
+    def _extend(self, last: list[str], word: str) -> None:
+        """Add the last pieces of the word's prefixes that ``last`` lacks."""
+        known, reach, follow = self.id, self.reach, self.follow
+        for end in range(len(last), len(word) + 1):
+            for start in range(max(0, end - reach.get(word[end - 2:end], 1)), end - 1):
+                piece = word[start:end]
+                if piece in known:
+                    apart = follow[last[start]].get(piece)
+                    if apart or (apart is None and self.stays_apart(last[start], piece)):
+                        break
+            else:
+                piece = word[end - 1]
+            last.append(piece)
 
     def ids(self, pieces: list[str]) -> bytes:
         """Ids as 32-bit integers; a character without a piece has its bytes'."""
@@ -139,7 +150,7 @@ def encode_texts(path: str, texts: list[str], most_known: int = 300_000) -> list
     model, known = _model(path)
     words = [model.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
     new = {w for ws in words for w in ws if w not in known}
-    ids = {w: model.ids(p) for w, p in model.pieces(list(new)).items()}
+    ids = {w: model.ids(p) for w, p in model.pieces(new).items()}
     if len(known) < most_known:
         known.update((w, i) for w, i in ids.items() if len(w) <= 100)
     return [np.frombuffer(b"".join(known.get(w) or ids[w] for w in ws), dtype=np.int32)
@@ -180,6 +191,11 @@ def with_decoded_text(df: DataFrame, model_path: str, ids: str = "piece_ids") ->
 
 
 def document_pieces(documents: DataFrame, model_path: str) -> DataFrame:
-    """Piece ids of every document, and the text decoded from them."""
-    encoded = with_piece_ids(documents.select("doc_id", "text"), model_path)
-    return with_decoded_text(encoded.drop("text"), model_path)
+    """Piece ids of every document, and the text decoded from them. Both
+    directions run in one pass, so that one copy of the model is in memory."""
+    def make():
+        return lambda texts: [(i, len(i), decode_ids(model_path, i))
+                              for i in encode_texts(model_path, texts)]
+    both = per_batch(make, "piece_ids array<int>, n_pieces long, decoded string")
+    return with_fields(documents.select("doc_id", "text"), both(F.col("text")),
+                       ["piece_ids", "n_pieces", "decoded"]).drop("text")
