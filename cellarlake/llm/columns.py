@@ -22,8 +22,8 @@ def per_batch(make: Callable[[], Callable[[list[str]], list[tuple]]], returns: s
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         score = make()
         for texts in batches:
-            rows = [row for part in _few(texts) for row in score(part)]
-            yield pd.DataFrame(rows, columns=names)
+            for part in _few(texts):
+                yield pd.DataFrame(score(part), columns=names)
     return run
 
 

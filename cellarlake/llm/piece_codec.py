@@ -149,12 +149,13 @@ def encode_texts(path: str, texts: list[str], most_known: int = 300_000) -> list
     one batch to the next."""
     model, known = _model(path)
     words = [model.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-    new = {w for ws in words for w in ws if w not in known}
-    ids = {w: model.ids(p) for w, p in model.pieces(new).items()}
+    distinct = set().union(*words)
+    ids = {w: known[w] for w in distinct if w in known}
+    new = {w: model.ids(p) for w, p in model.pieces(distinct - ids.keys()).items()}
     if len(known) < most_known:
-        known.update((w, i) for w, i in ids.items() if len(w) <= 100)
-    return [np.frombuffer(b"".join(known.get(w) or ids[w] for w in ws), dtype=np.int32)
-            for ws in words]
+        known.update((w, i) for w, i in new.items() if len(w) <= 100)
+    ids |= new
+    return [np.frombuffer(b"".join(map(ids.__getitem__, ws)), dtype=np.int32) for ws in words]
 
 
 def decode_ids(path: str, ids: np.ndarray) -> str:
