@@ -54,5 +54,5 @@ def blank_to_null(c: str | Column) -> Column:
 
 def normalize_name(c: str | Column) -> Column:
     """Comparable form of a name: stripped, inner runs of white space made one
-    space, lower case."""
-    return F.lower(F.regexp_replace(strip_text(c), INNER_WHITESPACE, " "))
+    space, without regard to case (``ß`` equals ``SS``)."""
+    return F.lower(F.upper(F.regexp_replace(strip_text(c), INNER_WHITESPACE, " ")))

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .functions.text import blank_to_null
 from .plans import analytics, demand, kpis, loading, quality, sketches, vendors
 from .plans.synthetic import synthetic_sales
 from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_list,
@@ -28,52 +29,62 @@ def _warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     return Warehouse.from_feeds_dir(spark, feeds_dir)
 
 
+def _stored(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
+    """Write one warehouse table and the rows it rejects; return the table."""
+    built, run = _warehouse(spark, feeds_dir).built(table), new_run_dir(spark, table)
+    built.table.write.parquet(f"{run}/{table}")
+    if built.rejected is not None:
+        built.rejected.write.parquet(f"{run}/{table}_rejected")
+    return spark.read.parquet(f"{run}/{table}")
+
+
 # --- warehouse build ------------------------------------------------------------
 
 def canonical_vendor_names_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Every vendor number and spelling mapped to its canonical name."""
     feeds = Feeds.read(spark, feeds_dir)
-    return canonical_vendor_names(feeds.staged("invoice_headers"), feeds.staged("price_list"))
+    return canonical_vendor_names(*[feeds.staged(f, blank_to_null)
+                                    for f in ("invoice_headers", "price_list")])
 
 
 def clean_price_list_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each price-list product classed kept, null_size or bad_volume."""
-    return clean_price_list(Feeds.read(spark, feeds_dir).staged("price_list"))
+    return clean_price_list(Feeds.read(spark, feeds_dir).raw("price_list"))
 
 
 def build_dim_vendor_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The vendor dimension."""
-    return _warehouse(spark, feeds_dir).dim_vendor
+    return _stored(spark, feeds_dir, "dim_vendor")
 
 
 def build_dim_purchase_order_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The purchase-order dimension."""
-    return _warehouse(spark, feeds_dir).dim_purchase_order
+    return _stored(spark, feeds_dir, "dim_purchase_order")
 
 
 def build_dim_product_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The product dimension."""
-    return _warehouse(spark, feeds_dir).dim_product
+    return _stored(spark, feeds_dir, "dim_product")
 
 
 def build_fact_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The sales fact."""
-    return _warehouse(spark, feeds_dir).fact_sales
+    return _stored(spark, feeds_dir, "fact_sales")
 
 
 def build_fact_purchases_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The purchases fact."""
-    return _warehouse(spark, feeds_dir).fact_purchases
+    return _stored(spark, feeds_dir, "fact_purchases")
 
 
 def build_fact_inventory_begin_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The opening-stock fact."""
-    return _warehouse(spark, feeds_dir).fact_inventory_begin
+    return _stored(spark, feeds_dir, "fact_inventory_begin")
 
 
 def build_fact_inventory_end_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The closing-stock fact, cities repaired from opening stock."""
-    return _warehouse(spark, feeds_dir).fact_inventory_end
+    return _stored(spark, feeds_dir, "fact_inventory_end")
 
 
 def warehouse_build_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -316,34 +327,30 @@ def vendor_lead_time_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # --- validation, loading and exports ------------------------------------------------
 
-def _dimension_rows(w: Warehouse) -> dict[str, int | None]:
-    return {n: w.rows(n) for n in ("dim_vendor", "dim_product", "dim_purchase_order")}
-
-
 def validate_tables_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Row counts of each warehouse table after each validation step."""
     w = _warehouse(spark, feeds_dir)
-    return loading.validate_tables(w.tables(), _dimension_rows(w)).counts
+    return loading.validate_tables(w.tables()).counts
 
 
 def load_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Validate and store the warehouse (overwrite); return what is stored."""
     store = TableStore(spark, new_run_dir(spark, "stored"))
     w = _warehouse(spark, feeds_dir)
-    return loading.load_warehouse(w.tables(), store, rows=_dimension_rows(w))
+    return loading.load_warehouse(w.tables(), store)
 
 
 def audit_loaded_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load the warehouse, then audit the stored keys and references."""
     store = TableStore(spark, new_run_dir(spark, "stored"))
     w = _warehouse(spark, feeds_dir)
-    loading.load_warehouse(w.tables(), store, rows=_dimension_rows(w)).collect()
+    loading.load_warehouse(w.tables(), store).collect()
     return loading.audit_stored(store)
 
 
 def business_views_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Register the business SQL views; return each view's row count."""
-    return loading.register_business_views(spark, _warehouse(spark, feeds_dir).tables())
+    return loading.register_business_views(spark, _warehouse(spark, feeds_dir))
 
 
 def warehouse_csv_export_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -1,21 +1,16 @@
 """Global numbering and running totals without funnelling rows into one task.
 
-A window with ``orderBy`` and no ``partitionBy`` moves every row to a single
-partition. That is allowed here only for inputs counted first and found no
-larger than ``SINGLE_TASK_MAX_ROWS`` (a checked bound, like a broadcast).
-Larger inputs are range-partitioned on the order, numbered within their
-partition, and shifted by the row counts of the partitions before them.
-Range bounds are sampled, so the partitioned rows are checkpointed to the
-shared folder before numbering: a lost executor then recomputes the same
-numbers. Only the per-partition counts reach the driver and get broadcast:
-one row per partition, a bound fixed by the partition count.
+Rows are range-partitioned on the order, numbered within their partition and
+shifted by the rows of the partitions before. Range bounds are sampled, so the
+partitioned rows are checkpointed to the shared folder before numbering: a lost
+executor then recomputes the same numbers. The shifts are a table with one row
+per partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,118 +18,56 @@ from ..session import checkpoint_dir
 
 _PART, _POS = "__part", "__pos"
 
-# Largest input numbered in a single task; beyond it numbering is distributed.
-SINGLE_TASK_MAX_ROWS = 200_000
-# Rows per range partition aimed at by the distributed path.
-ROWS_PER_PARTITION = 2_000_000
-
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
 
-def _range_numbered(df: DataFrame, order_by: Sequence[str | Column],
-                    partitions: int | None, rows: int | None = None) -> DataFrame:
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if rows is not None and partitions is None:
-        n = max(n, -(-rows // ROWS_PER_PARTITION))
+def _range_numbered(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """``df`` in order, with each row's partition and position there from 0."""
+    checkpoint_dir(df.sparkSession)
     order = _order_columns(order_by)
-    ranged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PART, F.spark_partition_id())
-                .withColumn(_POS, F.monotonically_increasing_id()
-                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    return ranged.checkpoint(eager=True)
-
-
-def _partition_offsets(ranged: DataFrame, value: Column | None = None
-                       ) -> tuple[DataFrame, int, float]:
-    """Rows (and optionally a value total) of all earlier partitions, the
-    total row count and value total. One row per partition is collected."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    if value is not None:
-        aggs.append(F.sum(value).cast("double").alias("total"))
-    sizes = sorted(ranged.groupBy(_PART).agg(*aggs).collect(), key=lambda r: r[_PART])
-    rows, row_offset, sum_offset = [], 0, 0.0
-    for r in sizes:
-        rows.append((r[_PART], row_offset, sum_offset))
-        row_offset += r["rows"]
-        if value is not None:
-            sum_offset += r["total"] or 0.0
-    offsets = ranged.sparkSession.createDataFrame(
-        rows, f"{_PART} int, __row_offset bigint, __sum_offset double")
-    return offsets, row_offset, sum_offset
+    position = F.monotonically_increasing_id() - F.shiftleft(
+        F.spark_partition_id().cast("long"), 33)
+    return (df.repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn(_PART, F.spark_partition_id()).withColumn(_POS, position)
+            .checkpoint())
+
+
+def _shifts(ranged: DataFrame, **totals: Column) -> DataFrame:
+    """Sums over all earlier partitions, one row per partition."""
+    sums = ranged.groupBy(_PART).agg(*[t.alias(n) for n, t in totals.items()])
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return F.broadcast(sums.select(_PART, *[
+        F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in totals]))
 
 
 def with_dense_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
-                   start: int | Column = 1, partitions: int | None = None
-                   ) -> tuple[DataFrame, int]:
+                   start: int = 1) -> tuple[DataFrame, int]:
     """Number rows ``start, start+1, ...`` in the given order, as ``id_col``.
 
     Returns the numbered frame and its row count. Rows equal in every order
     column get consecutive numbers in no set order, so give a total order
     where the numbers must be reproducible.
-
-    On the distributed path the input is cached while it is counted,
-    sampled for range bounds and checkpointed, so it is computed once.
     """
-    base = start if isinstance(start, Column) else F.lit(start)
-    columns = [F.col(c) for c in df.columns]
-    rows = df.count() if partitions is None else None
-    if rows is not None and rows <= SINGLE_TASK_MAX_ROWS:
-        order = Window.orderBy(*_order_columns(order_by))
-        return df.select((F.row_number().over(order) - 1 + base).cast("bigint").alias(id_col),
-                         *columns), rows
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranged = _range_numbered(source, order_by, partitions, rows)
-    finally:
-        source.unpersist()
-    offsets, count, _ = _partition_offsets(ranged)
-    numbered = ranged.join(F.broadcast(offsets), _PART)
+    ranged = _range_numbered(df, order_by)
+    numbered = ranged.join(_shifts(ranged, __rows=F.count(F.lit(1))), _PART)
     return numbered.select(
-        (F.col("__row_offset") + F.col(_POS) + base).cast("bigint").alias(id_col),
-        *columns), count
+        (F.col("__rows") + F.col(_POS) + start).cast("bigint").alias(id_col),
+        *df.columns), ranged.count()
 
 
 def with_rank_and_running_total(df: DataFrame, order_by: Sequence[str | Column],
                                 value: str, rank_col: str = "rank",
-                                running_col: str = "running_total",
-                                partitions: int | None = None
-                                ) -> tuple[DataFrame, int, float]:
-    """Add a 1-based rank in the given order and the running sum (double) of
-    ``value`` up to and including each row.
-
-    Returns the frame, its row count and the total of ``value``.
-    """
-    ranged = _range_numbered(df, order_by, partitions)
-    offsets, rows, grand_total = _partition_offsets(ranged, F.col(value))
-    out_schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in ranged.schema.fields]
-        + ["`__local_sum` double"])
-
-    def running(batches):
-        carry = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for part, group in pdf.groupby(_PART, sort=False):
-                vals = group[value].astype("float64").fillna(0.0)
-                csum = vals.cumsum() + carry.get(part, 0.0)
-                carry[part] = csum.iloc[-1]
-                out = group.copy()
-                out["__local_sum"] = csum.values
-                yield out
-    # Rows of one partition arrive in their sorted order; the running sum
-    # within the partition continues across Arrow batches.
-    local = ranged.mapInPandas(running, out_schema)
-    joined = local.join(F.broadcast(offsets), _PART)
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        (F.col("__row_offset") + F.col(_POS) + 1).cast("bigint").alias(rank_col),
-        (F.col("__sum_offset") + F.col("__local_sum")).alias(running_col)), rows, grand_total
+                                running_col: str = "running_total") -> DataFrame:
+    """Add a 1-based rank in the given order and the running sum of ``value``
+    up to and including each row, exact for decimals; nulls add nothing."""
+    ranged = _range_numbered(df, order_by)
+    shifts = _shifts(ranged, __rows=F.count(F.lit(1)), __sum=F.sum(value))
+    so_far = F.sum(value).over(Window.partitionBy(_PART).orderBy(_POS))
+    return ranged.withColumn("__so_far", F.coalesce(so_far, F.lit(0))).join(shifts, _PART).select(
+        *df.columns, (F.col("__rows") + F.col(_POS) + 1).cast("bigint").alias(rank_col),
+        (F.col("__sum") + F.col("__so_far")).alias(running_col))
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int,

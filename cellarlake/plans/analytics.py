@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import MONEY, TOTAL, ratio, total
-from ..operators.joins import sized
 from ..operators.ordering import with_rank_and_running_total
 from ..sources.feeds import Feeds
 from .kpis import YEAR
@@ -43,8 +42,7 @@ def _zero_sum(c: str) -> Column:
 
 
 def _product_prices(w) -> DataFrame:
-    return sized(w.dim_product.select("product_id", "purchase_price", "classification"),
-                 w.rows("dim_product"))
+    return w.dim_product.select("product_id", "purchase_price", "classification")
 
 
 # --- stock movement ---------------------------------------------------------------
@@ -186,10 +184,11 @@ def abc_classification(w, year: int = YEAR) -> DataFrame:
     """
     per_product = w.fact_sales.where(w.in_year("sales_date", year)).groupBy("product_id").agg(
         F.sum("sales_dollars").cast(TOTAL).alias("sales_dollars"))
-    ranked, _, grand = with_rank_and_running_total(
+    ranked = with_rank_and_running_total(
         per_product, [F.desc("sales_dollars"), F.asc("product_id")], "sales_dollars",
         rank_col="rank", running_col="running")
-    share = F.col("running") / F.lit(grand) if grand else F.lit(None).cast("double")
+    total = ranked.agg(F.sum("sales_dollars").cast("double")).first()[0]
+    share = F.col("running").cast("double") / F.lit(total) if total else F.lit(None).cast("double")
     abc = (F.when(F.col("sales_dollars") <= 0, F.lit("C"))
            .when(share <= 0.80, F.lit("A")).when(share <= 0.95, F.lit("B")).otherwise(F.lit("C")))
     return ranked.select("product_id", "sales_dollars", "rank",
@@ -343,8 +342,7 @@ def vendor_lead_time(w) -> DataFrame:
     """
     lines = w.fact_purchases.where(F.col("receiving_date").isNotNull()) \
         .groupBy("po_id", "receiving_date").agg(F.count(F.lit(1)).alias("n"))
-    orders = sized(w.dim_purchase_order.select("po_id", "po_date", "vendor_number"),
-                   w.rows("dim_purchase_order"))
+    orders = w.dim_purchase_order.select("po_id", "po_date", "vendor_number")
     dated = lines.join(orders, "po_id", "inner").where(F.col("po_date").isNotNull()) \
         .withColumn("days", F.datediff("receiving_date", "po_date"))
     per_vendor = dated.groupBy("vendor_number").agg(

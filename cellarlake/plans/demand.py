@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import sized
 from .kpis import YEAR
 from .warehouse import WAREHOUSE_TABLES_SQL as _W
 
@@ -93,7 +92,7 @@ def product_lead_days(w) -> DataFrame:
     lines = (w.fact_purchases.where(F.col("receiving_date").isNotNull())
              .groupBy("product_id", "po_id", "receiving_date")
              .agg(F.count(F.lit(1)).alias("n")))
-    orders = sized(w.dim_purchase_order.select("po_id", "po_date"), w.rows("dim_purchase_order"))
+    orders = w.dim_purchase_order.select("po_id", "po_date")
     dated = lines.join(orders, "po_id", "inner").where(F.col("po_date").isNotNull())
     return dated.groupBy("product_id").agg(
         (F.sum(F.datediff("receiving_date", "po_date") * F.col("n")).cast("double")
@@ -110,7 +109,7 @@ def store_reorder_plan(w, year: int = YEAR) -> DataFrame:
     point plus a month of forecast demand.
     """
     plan = monthly_demand_forecast(w, year)
-    lead = sized(product_lead_days(w), w.rows("dim_product"))
+    lead = product_lead_days(w)
     daily = F.col("forecast_units") / F.lit(float(DAYS_PER_MONTH))
     point = daily * F.coalesce(F.col("lead_days"), F.lit(0.0)) + F.col("safety_stock")
     joined = plan.join(lead, "product_id", "left").withColumn("reorder_point", point)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import in_year, year_is
 from ..functions.numbers import MONEY, is_plain_number
 from ..functions.text import blank_to_null, clean_text, strip_text
-from ..operators.joins import sized
 from ..operators.ordering import with_dense_ids
 from ..schemas import DIMENSIONS, FACTS, FEED_COLUMNS, LOAD_ORDER, WAREHOUSE_SCHEMAS
 from ..sources.feeds import Feeds, stage_feed
@@ -119,11 +118,13 @@ def build_dim_purchase_order(invoices: DataFrame) -> Built:
 
 def _with_price_status(price_list: DataFrame) -> DataFrame:
     size, volume = blank_to_null("Size"), blank_to_null("Volume")
+    # A number too large for the column's type is no usable volume either.
+    number = F.when(is_plain_number(volume), volume.try_cast(MONEY))
     status = (F.when(size.isNull(), F.lit(NULL_SIZE))
-              .when(~is_plain_number(volume), F.lit(BAD_VOLUME))
+              .when(number.isNull(), F.lit(BAD_VOLUME))
               .otherwise(F.lit(KEPT)))
     return (price_list.withColumn("__status", status)
-            .withColumn("__volume_ml", F.when(status == KEPT, volume.cast(MONEY))))
+            .withColumn("__volume_ml", F.when(status == KEPT, number)))
 
 
 def clean_price_list(price_list: DataFrame) -> DataFrame:
@@ -143,8 +144,8 @@ def build_dim_product(price_list: DataFrame, dim_vendor: Built) -> Built:
     product ids. Products rejected by cleaning or for an uninvoiced vendor
     are returned with their reason."""
     listed = _with_price_status(price_list)
-    vendors = sized(dim_vendor.table.select(F.col("vendor_number").alias("__vendor"),
-                                            "vendor_id"), dim_vendor.rows)
+    vendors = dim_vendor.table.select(F.col("vendor_number").alias("__vendor"),
+                                            "vendor_id")
     keyed = listed.join(vendors, F.col("VendorNumber") == F.col("__vendor"), "left")
     reason = (F.when(F.col("__status") != KEPT, F.col("__status"))
               .when(F.col("vendor_id").isNull(), F.lit(NO_VENDOR)))
@@ -167,7 +168,7 @@ def build_dim_product(price_list: DataFrame, dim_vendor: Built) -> Built:
 
 def _product_keys(dim_product: Built) -> DataFrame:
     keys = dim_product.table.select(F.col("brand").alias("__brand"), "product_id")
-    return sized(keys, dim_product.rows)
+    return keys
 
 
 def _key(column: str) -> Column:
@@ -178,7 +179,7 @@ def _key(column: str) -> Column:
 def _split(keyed: DataFrame, reason: Column, feed: str, table: str, keep: tuple[str, ...],
            columns: list[Column]) -> Built:
     keyed = keyed.withColumn("reason", reason)
-    staged = stage_feed(keyed.where(F.col("reason").isNull()), feed, keep=keep)
+    staged = stage_feed(keyed.where(F.col("reason").isNull()), feed, keep, blank_to_null)
     kept = _conform(staged.select(*columns), table)
     raw_columns = [c for c, _ in FEED_COLUMNS[feed]]
     rejected = keyed.where(F.col("reason").isNotNull()).select(*raw_columns, "reason")
@@ -202,8 +203,7 @@ def build_fact_purchases(receipts: DataFrame, dim_product: Built,
                          dim_purchase_order: Built) -> Built:
     """Receipt lines keyed to product and PO; a line missing either is
     rejected, an unknown product being reported first."""
-    orders = sized(dim_purchase_order.table.select(F.col("po_number").alias("__po"), "po_id"),
-                   dim_purchase_order.rows)
+    orders = dim_purchase_order.table.select(F.col("po_number").alias("__po"), "po_id")
     keyed = (receipts
              .join(_product_keys(dim_product), _key("Brand") == F.col("__brand"), "left")
              .join(orders, _key("PONumber") == F.col("__po"), "left"))
@@ -217,7 +217,7 @@ def build_fact_purchases(receipts: DataFrame, dim_product: Built,
 
 def store_cities(stock_begin: DataFrame) -> DataFrame:
     """(store, city) for stores with exactly one distinct city in opening stock."""
-    cities = stock_begin.select(_key("Store").alias("Store"), clean_text("City").alias("city")) \
+    cities = stock_begin.select(_key("Store").alias("Store"), blank_to_null("City").alias("city")) \
         .where(F.col("city").isNotNull())
     per_store = cities.groupBy("Store").agg(F.min("city").alias("lo"), F.max("city").alias("hi"))
     return per_store.where(F.col("lo") == F.col("hi")).select(
@@ -272,7 +272,7 @@ class Warehouse:
 
     @cached_property
     def staged_invoices(self) -> DataFrame:
-        return self.feeds.staged("invoice_headers")
+        return self.feeds.staged("invoice_headers", blank_to_null)
 
     @cached_property
     def vendor(self) -> Built:
@@ -284,24 +284,24 @@ class Warehouse:
 
     @cached_property
     def product(self) -> Built:
-        return build_dim_product(self.feeds.staged("price_list"), self.vendor)
+        return build_dim_product(self.feeds.staged("price_list", blank_to_null), self.vendor)
 
     @cached_property
     def sales(self) -> Built:
-        return build_fact_sales(self.feeds.spread("store_sales"), self.product)
+        return build_fact_sales(self.feeds.raw("store_sales"), self.product)
 
     @cached_property
     def purchases(self) -> Built:
-        return build_fact_purchases(self.feeds.spread("receipt_lines"), self.product,
+        return build_fact_purchases(self.feeds.raw("receipt_lines"), self.product,
                                     self.purchase_order)
 
     @cached_property
     def inventory_begin(self) -> Built:
-        return build_fact_inventory_begin(self.feeds.spread("stock_begin"), self.product)
+        return build_fact_inventory_begin(self.feeds.raw("stock_begin"), self.product)
 
     @cached_property
     def inventory_end(self) -> Built:
-        return build_fact_inventory_end(self.feeds.spread("stock_end"),
+        return build_fact_inventory_end(self.feeds.raw("stock_end"),
                                         self.feeds.raw("stock_begin"), self.product)
 
     def built(self, table: str) -> Built:

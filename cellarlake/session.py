@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,26 +37,14 @@ def build_session(master: str | None = None, app_name: str = "cellarlake",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, reading it from the session.
-
-    The cluster names it in ``spark.checkpoint.dir``. Only a local-mode
-    session without one gets a fresh folder of its own, because there the
-    machine is the whole cluster.
-    """
+    """The shared folder for checkpoints and written tables: the session's
+    checkpoint folder, else ``spark.checkpoint.dir``, else a folder in the
+    session's warehouse."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cellarlake-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: name a folder that every executor "
-        "can reach (for example on HDFS or object storage)")
+    if not sc.getCheckpointDir():
+        place = sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(place or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -6,6 +6,7 @@ bound by name, so a feed whose columns arrive in another order still loads.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,28 +29,30 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(feeds_dir, name))
 
 
-def staged_column(name: str, kind: str, source: Column | None = None) -> Column:
+def staged_column(name: str, kind: str, text: Callable[[Column], Column] = clean_text) -> Column:
     """One feed column in its staging type, under its own name."""
-    col = F.col(name) if source is None else source
+    col = F.col(name)
     if kind == INT:
         return col.cast("bigint").alias(name)
     if kind == MONEY_KIND:
         return col.cast(MONEY).alias(name)
     if kind == TEXT:
-        return clean_text(col.cast("string")).alias(name)
+        return text(col.cast("string")).alias(name)
     # Null placeholders never have a date's shape, so stripping is enough.
     return parse_date(strip_text(col.cast("string")), kind).alias(name)
 
 
-def stage_feed(raw: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def stage_feed(raw: DataFrame, name: str, keep: tuple[str, ...] = (),
+               text: Callable[[Column], Column] = clean_text) -> DataFrame:
     """Typed, cleaned staging form of a feed (plus the ``keep`` columns as
     they are).
 
-    Text loses edge white space and null placeholders; integers become
+    Text loses edge white space and null placeholders, or what ``text`` takes
+    from it; integers become
     bigint, money decimal(18,5); dates are parsed strictly (bad ones null).
     Rows are neither dropped nor merged.
     """
-    return raw.select(*[staged_column(c, k) for c, k in FEED_COLUMNS[name]], *keep)
+    return raw.select(*[staged_column(c, k, text) for c, k in FEED_COLUMNS[name]], *keep)
 
 
 def bad_date_flags(raw: DataFrame, name: str) -> Column:
@@ -61,24 +64,6 @@ def bad_date_flags(raw: DataFrame, name: str) -> Column:
     return sum(flags[1:], flags[0]) if flags else F.lit(0)
 
 
-# Feeds with one row per sales or receipt line: they grow with trading
-# volume, while catalogue, invoice and stock feeds stay far smaller.
-LINE_FEEDS = ("store_sales", "receipt_lines")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster's cores when its scan has
-    fewer partitions than that: a feed delivered as one large row group
-    would otherwise be parsed by one task. Spark sorts rows locally before a
-    round-robin split, so a retried task sends each row to the same place;
-    unused columns are still pruned. Well-split feeds pass through without a
-    shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 @dataclass
 class Feeds:
     """The six raw feeds of one data set, as stored and as staged."""
@@ -97,14 +82,8 @@ class Feeds:
     def raw(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def spread(self, name: str) -> DataFrame:
-        """The raw feed; a line-level feed is spread over the cores when it
-        arrives in too few splits."""
-        raw = self.raw(name)
-        return spread(raw) if name in LINE_FEEDS else raw
-
-    def staged(self, name: str) -> DataFrame:
-        return stage_feed(self.spread(name), name)
+    def staged(self, name: str, text: Callable[[Column], Column] = clean_text) -> DataFrame:
+        return stage_feed(self.raw(name), name, text=text)
 
     def items(self):
         return [(name, self.raw(name)) for name in FEEDS]

@@ -42,15 +42,15 @@ class TableStore:
         for name, schema in schemas.items():
             if self.exists(name):
                 continue
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("overwrite")
-            if name in partitioned:
-                empty = empty.withColumn(BATCH, F.lit(None).cast("string"))
-                writer = empty.write.mode("overwrite").partitionBy(BATCH)
-            writer.parquet(self.path(name))
+            self._write_empty(name, schema, "none" if name in partitioned else None)
             created.append(name)
         return created
 
+    def _write_empty(self, name: str, schema: T.StructType, batch: str | None) -> None:
+        """A file without rows that keeps the table's columns readable."""
+        place = self.path(name) + (f"/{BATCH}={batch}" if batch else "")
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(place)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
@@ -67,6 +67,8 @@ class TableStore:
         (df.withColumn(BATCH, F.lit(batch)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(BATCH)
          .parquet(self.path(name)))
+        if not self.exists(name):
+            self._write_empty(name, df.schema, batch)
 
     def write_batch(self, name: str, df: DataFrame, batch: str) -> None:
         """Write ``df`` as batch ``batch``, replacing only that batch."""
@@ -74,16 +76,15 @@ class TableStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
          .parquet(self.path(name)))
 
-    def max_value(self, name: str, column: str, except_batch: str | None = None) -> int:
-        """Largest value of ``column`` in the stored table (0 when empty),
-        ignoring batch ``except_batch``."""
-        if not self.exists(name):
-            return 0
-        df = self.read(name)
-        if except_batch is not None and BATCH in df.columns:
-            df = df.where(F.col(BATCH).isNull() | (F.col(BATCH) != except_batch))
-        row = df.agg(F.max(column).alias("m")).first()
-        return int(row["m"] or 0)
+    def max_value(self, name: str, column: str) -> int:
+        """Largest value of ``column`` in the stored table (0 when empty)."""
+        return int(self.read(name).agg(F.max(column)).first()[0] or 0)
+
+    def first_id(self, name: str, column: str, batch: str) -> int:
+        """The id that the rows of ``batch`` start with: the one it has if it is
+        stored already, else the one after the largest stored."""
+        stored = self.read(name).where(F.col(BATCH) == batch).agg(F.min(column)).first()[0]
+        return int(stored or self.max_value(name, column) + 1)
 
     # -- snapshot tables -----------------------------------------------------
 

@@ -20,16 +20,20 @@ BATCH_ID = "batch_id"
 
 def file_stream(spark: SparkSession, source_dir: str, file_glob: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``source_dir`` whose names match ``file_glob``.
+    """Parquet files arriving in ``source_dir`` whose names match ``file_glob``,
+    or arriving inside folders of such names.
 
     The schema is taken once from the files already there, as streams need a
     fixed schema.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if not set("*?[{") & set(file_glob):
+        # Streams take a path without a pattern for a folder; this may be a file.
+        file_glob = f"{file_glob[:-1]}[{file_glob[-1]}]"
+    path = f"{source_dir.rstrip('/')}/{file_glob}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:

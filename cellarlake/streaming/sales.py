@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import SALES_DATE_FORMAT, parse_date
 from ..functions.numbers import TOTAL
 from ..functions.text import clean_text, strip_text
-from ..operators.joins import sized
 from ..plans.warehouse import WAREHOUSE_TABLES_SQL as _W
 from ..schemas import FEED_COLUMNS, WAREHOUSE_SCHEMAS
 from ..sources.feeds import stage_feed
@@ -38,7 +37,7 @@ def ingest_sales(spark: SparkSession, source_dir: str, file_glob: str, products:
     micro-batch is keyed once, persisted, and written as its own partition of
     both outputs, so a replay after a restart replaces rather than repeats.
     """
-    keys = sized(products.select(F.col("brand").alias("__brand"), "product_id"), product_rows)
+    keys = products.select(F.col("brand").alias("__brand"), "product_id")
     stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger)
     raw_columns = [c for c, _ in FEED_COLUMNS["store_sales"]]
 
@@ -82,7 +81,7 @@ def daily_store_sales(spark: SparkSession, source_dir: str, file_glob: str,
     appended to ``log_path`` by batch id; state older than the watermark is
     dropped, which bounds it to about a month of store-days.
     """
-    keys = sized(products.select(F.col("brand").alias("__brand")), product_rows)
+    keys = products.select(F.col("brand").alias("__brand"))
     stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger)
     day = parse_date(clean_text("SalesDate"), SALES_DATE_FORMAT)
     valid = (stream.withColumn("__day", day).where(F.col("__day").isNotNull())

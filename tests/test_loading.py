@@ -60,6 +60,53 @@ def test_append_numbers_after_stored_rows(spark, small):
     assert store.read("dim_product").count() == small.dim_product.count()
 
 
+def _shop(spark, brands):
+    """A made-up warehouse with one vendor, one PO and one sale of each brand;
+    the sale's price is its brand number."""
+    one = "1 AS vendor_id, 5 AS vendor_number, 'NA' AS vendor_name"
+    day = "DATE'2016-01-02'"
+    rows = {
+        "dim_vendor": [one],
+        "dim_product": [f"{i} AS product_id, {b} AS brand, 'x' AS description, 1 AS price, "
+                        "'1L' AS size, 1000 AS volume, 1 AS classification, 1 AS purchase_price, "
+                        "1 AS vendor_id" for i, b in enumerate(brands, 1)],
+        "dim_purchase_order": [f"1 AS po_id, 9 AS po_number, {day} AS po_date, {day} AS "
+                               f"invoice_date, {day} AS pay_date, 1 AS quantity, 1 AS dollars, "
+                               "1 AS freight, 5 AS vendor_number, 'NA' AS vendor_name"],
+        "fact_sales": [f"'a' AS inventory_id, 1 AS store, 1 AS sales_quantity, 1 AS sales_dollars, "
+                       f"{b} AS sales_price, {day} AS sales_date, 1 AS excise_tax, "
+                       f"{i} AS product_id" for i, b in enumerate(brands, 1)],
+    }
+    tables = {}
+    for name, schema in WAREHOUSE_SCHEMAS.items():
+        if name in rows:
+            df = spark.sql(" UNION ALL ".join(f"SELECT {r}" for r in rows[name]))
+            tables[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema])
+        else:
+            tables[name] = spark.createDataFrame([], schema)
+    return tables
+
+
+def test_append_links_sales_to_their_own_products(spark):
+    store = TableStore(spark, _fresh("append-new-product"))
+    report = {r.table_name: r for r in loading.load_warehouse(_shop(spark, [10, 30]), store).collect()}
+    assert report["fact_purchases"].rows_written == 0 and report["fact_sales"].rows_written == 2
+    for batch in ("february", "march", "february"):
+        loading.load_warehouse(_shop(spark, [10, 20, 30]), store, mode="append", batch=batch)
+        if batch == "february":
+            first = {r.sale_id for r in store.read("fact_sales").where("load_batch = 'february'")
+                     .collect()}
+            assert first == {3, 4, 5}
+    products = store.read("dim_product")
+    assert {r.brand: r.product_id for r in products.collect()} == {10: 1, 30: 2, 20: 3}
+    sales = store.read("fact_sales").join(products, "product_id")
+    assert sales.count() == 8 and sales.where("sales_price != brand").count() == 0
+    assert sorted(r.sale_id for r in sales.collect()) == list(range(1, 9))
+    checks = loading.audit_stored(store).collect()
+    assert {r.table_name for r in checks} == set(WAREHOUSE_SCHEMAS)
+    assert all(r.violations == 0 for r in checks)
+
+
 def test_batch_append_restarts_without_duplicates(spark, small):
     store = TableStore(spark, _fresh("batch"))
     facts = small.fact_sales
@@ -169,7 +216,7 @@ def test_synthetic_sales_ranges_and_determinism(spark, small):
 
 def test_business_views_are_queryable(spark, small):
     counts = {r.view_name: r.row_count
-              for r in loading.register_business_views(spark, small.tables()).collect()}
+              for r in loading.register_business_views(spark, small).collect()}
     assert counts["top_products_by_quantity_v"] == 5
     top = spark.sql("SELECT product_id FROM top_products_by_quantity_v").collect()
     assert len(top) == 5

@@ -1,4 +1,4 @@
-"""Global numbering and running totals, in one task and distributed."""
+"""Global numbering and running totals."""
 
 from __future__ import annotations
 
@@ -14,27 +14,20 @@ def _keys(spark, n=1000):
             .repartition(5))
 
 
-def test_dense_ids_single_task_and_distributed_agree(spark):
-    df = _keys(spark)
-    single, rows = with_dense_ids(df, ["k"], "id")
-    spread, rows2 = with_dense_ids(df, ["k"], "id", partitions=4)
-    assert rows == rows2 == 999
-    a = sorted((r.k, r.id) for r in single.collect())
-    b = sorted((r.k, r.id) for r in spread.collect())
-    assert a == b
-    assert [i for _, i in a] == list(range(1, 1000))
+def test_dense_ids_follow_the_order(spark):
+    numbered, rows = with_dense_ids(_keys(spark), ["k"], "id")
+    assert rows == 999
+    assert [i for _, i in sorted((r.k, r.id) for r in numbered.collect())] == list(range(1, 1000))
 
 
 def test_dense_ids_start_offset(spark):
-    out, _ = with_dense_ids(_keys(spark, 50), ["k"], "id", start=101, partitions=3)
+    out, _ = with_dense_ids(_keys(spark, 50), ["k"], "id", start=101)
     assert sorted(r.id for r in out.collect()) == list(range(101, 151))
 
 
 def test_rank_and_running_total_matches_brute_force(spark):
     df = _keys(spark, 300).withColumn("v", (F.col("v") - 3).cast("double"))
-    out, count, grand = with_rank_and_running_total(df, [F.desc("v"), F.asc("k")], "v",
-                                                    partitions=4)
-    assert count == 300 and grand == sum(r.v for r in df.collect())
+    out = with_rank_and_running_total(df, [F.desc("v"), F.asc("k")], "v")
     rows = sorted(out.collect(), key=lambda r: r["rank"])
     local = sorted(((r.v, r.k) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     running = 0.0

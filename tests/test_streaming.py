@@ -109,3 +109,11 @@ def test_daily_totals_and_po_status_survive_restart(spark):
         _forget_last_commit(ck)
         make(landing, log, ck).awaitTermination()
         assert_same_rows(read(spark, log).collect(), duck("sf0.001").sql(sql).fetchall())
+
+
+def test_stream_reads_a_feed_of_several_part_files(spark, tmp_path):
+    feed = spark.read.parquet(f"{feeds_dir('sf0.001')}/receipt_lines.parquet")
+    feed.repartition(3).write.parquet(f"{tmp_path}/receipt_lines.parquet")
+    parts = jobs.streaming_po_receipt_status_job(spark, str(tmp_path)).collect()
+    whole = jobs.streaming_po_receipt_status_job(spark, feeds_dir("sf0.001")).collect()
+    assert sorted(map(tuple, parts)) == sorted(map(tuple, whole)) and parts

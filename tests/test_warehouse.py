@@ -93,3 +93,17 @@ def test_vendor_with_only_blank_names_is_kept(spark):
     rows = {r.vendor_number: (r.vendor_id, r.vendor_name)
             for r in build_dim_vendor(staged).table.collect()}
     assert rows == {1: (1, "Acme"), 2: (2, None)}
+
+
+def test_words_for_nothing_are_names_and_huge_volumes_are_rejected(spark):
+    # Made-up rows with a vendor called NA, a size N/A and a 14-digit volume.
+    invoices = spark.createDataFrame([(1, 5, " NA ")], "PONumber long, VendorNumber long, "
+                                                       "VendorName string")
+    listed = spark.createDataFrame([(5, "NA", 1, "N/A", "750"), (6, "None", 2, "1L", "9" * 14),
+                                    (6, "None", 3, " ", "750")],
+                                   "VendorNumber long, VendorName string, Brand long, "
+                                   "Size string, Volume string")
+    names = wh.canonical_vendor_names(invoices, listed).collect()
+    assert {tuple(r) for r in names} == {(5, "NA", "NA"), (6, "None", "None")}
+    statuses = {r.brand: r.status for r in wh.clean_price_list(listed).collect()}
+    assert statuses == {1: "kept", 2: "bad_volume", 3: "null_size"}
