@@ -3,9 +3,10 @@
 Every paragraph earns points for its length and commas and passes them to the
 elements round it: all to its parent, half to the next one up. An element's
 points shrink by the share of its text that stands in links. The best element
-holds the article; siblings that score well beside it belong to it. Elements
-that never hold article text (menus, forms, adverts, reader comments) are left
-out before, by tag, role and the words of their class and id.
+holds the article; siblings that score well beside it belong to it, and so do
+headings, paragraphs and short sections round it that are not mostly links.
+Elements that never hold article text (menus, forms, adverts, reader comments)
+are left out before, by tag, role and the words of their class and id.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 # Elements that start and end a block of text and may hold other blocks.
 CONTAINERS = set("html body main article section div td th table tbody thead tfoot tr ul ol dl "
                  "blockquote figure details center fieldset".split())
+# Those that are parts of a text: their points go to the element that holds them.
+PARTS = set("ul ol dl blockquote figure details".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements that are one block of text themselves.
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary address hr".split())
 # Elements that a new one of the same group closes if they were left open.
@@ -61,6 +65,10 @@ class Element:
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
+    @property
+    def mostly_links(self) -> bool:
+        return 2 * self.linked > self.chars
+
     def within(self, chosen: set["Element"]) -> bool:
         at: Element | None = self
         while at is not None and at not in chosen:
@@ -85,7 +93,7 @@ def _marked_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
 
 
 class PageTree(HTMLParser):
-    """Reads a page into blocks of text, each with the element that holds it."""
+    """Reads a page into blocks of text, each with the innermost element round it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -98,10 +106,7 @@ class PageTree(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            holder = self.open[-1]
-            while holder.tag in BLOCKS:
-                holder = holder.parent
-            self.blocks.append((text, holder, min(self.linked, len(text))))
+            self.blocks.append((text, self.open[-1], min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -146,19 +151,57 @@ class PageTree(HTMLParser):
             self.linked += len(data) * self.links
 
 
+def _holder(element: Element) -> Element:
+    """The element that a block counts for."""
+    while element.tag in BLOCKS or element.tag in PARTS:
+        element = element.parent
+    return element
+
+
+def _surroundings(best: Element) -> Element | None:
+    """What else may hold text of the same article: the article element round
+    ``best``, or else the parent."""
+    while best.parent is not None and best.parent.chars == best.chars:
+        best = best.parent
+    at: Element | None = best
+    while at is not None and at.tag != "article":
+        at = at.parent
+    return at or best.parent
+
+
+def _belongs(element: Element, around: Element, whole: bool) -> bool:
+    """Whether a block outside the best element is text of the article ``around``
+    it. Link lists and further articles are not; other sections are if
+    ``around`` is a ``whole`` article."""
+    if element.mostly_links and element.tag not in HEADINGS:
+        return False
+    if not whole and _holder(element) is not around:
+        return False
+    at: Element | None = element if element.tag not in HEADINGS else element.parent
+    while at is not None and at is not around:
+        if at.mostly_links or at.tag == "article":
+            return False
+        at = at.parent
+    return at is around
+
+
 def main_text(html: str) -> str:
     """The article's text: its blocks in page order, one line each."""
     page = PageTree()
     page.feed(html)
     page.close()
     page.end_block()
-    for text, holder, linked in page.blocks:
+    headed = set()
+    for text, element, linked in page.blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         points *= 1 - linked / len(text)
+        holder = _holder(element)
         holder.points += points
         if holder.parent is not None:
             holder.parent.points += points / 2
-        at = holder
+        if element.tag in HEADINGS:
+            headed.add(holder)
+        at = element
         while at is not None:
             at.chars, at.linked = at.chars + len(text), at.linked + linked
             at = at.parent
@@ -170,7 +213,12 @@ def main_text(html: str) -> str:
     enough = max(best.score / 5, 2)
     chosen = {best} | {e for e in page.elements if e.parent is best.parent is not None
                        and not e.hidden and e.score >= enough}
-    return "\n".join(t for t, holder, _ in page.blocks if holder.within(chosen))
+    around = _surroundings(best)
+    # An element with a heading of its own is one article, unless it is the page.
+    whole = around is not None and (around.tag in ARTICLE or (
+        around in headed and around.tag not in ("", "html", "body")))
+    return "\n".join(t for t, element, _ in page.blocks if element.within(chosen)
+                     or around is not None and _belongs(element, around, whole))
 
 
 def with_main_text(df: DataFrame, html: str = "html") -> DataFrame:

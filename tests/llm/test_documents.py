@@ -27,6 +27,20 @@ def test_page_text_is_the_article(spark):
                    ("plain", "plain", 5), ("plain", "plain", 5)]
 
 
+@pytest.mark.parametrize("paragraphs", [2, 40])
+def test_page_text_has_what_stands_round_a_body_of_any_length(paragraphs):
+    part = "Some words, of an article, that goes on. " * 4
+    body, lines = f"<p>{part}</p>" * paragraphs, [part.strip()] * paragraphs
+    article = (f"<article><h1>Title</h1><div class=body>{body}</div><section><p>Short.</p>"
+               "</section></article><div>Legal</div>")
+    assert main_text(article).split("\n") == ["Title", *lines, "Short."]
+    post = f"<div><h2><a href=x>Title</a></h2><p>Intro.</p><div>{body}</div></div><div>Legal</div>"
+    assert main_text(post).split("\n") == ["Title", "Intro.", *lines]
+    items = f"<li>{part}</li>" * paragraphs
+    assert main_text(f"<div><p>Before.</p><ul>{items}</ul><p>After.</p></div>").split("\n") == [
+        "Before.", *lines, "After."]
+
+
 def test_counts_of_the_quality_rules():
     run = "a b c d e f g h"
     text = f"{run}\n#1\n{run}\n\n{run} é"
