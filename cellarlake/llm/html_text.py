@@ -36,13 +36,21 @@ HIDDEN = set("script style noscript template title nav header footer aside form
              "option textarea svg math iframe object canvas audio video dialog menu".split())
 HIDDEN_ROLES = set("navigation banner contentinfo complementary search dialog alert form "
                    "menu menubar".split())
-# Words in a class or id that mark the same.
+# Words in a class or id that mark the same, if the name has no others than these
+# and LAYOUT_WORDS. With others it may come from a title ("related-work"), so
+# the element is then left out only if it is mostly links.
 HIDDEN_WORDS = set(
     "ad ads adv advert adverts advertisement advertising adsense banner sponsor sponsored promo "
     "promotion nav navbar navigation menu breadcrumb breadcrumbs sidebar aside footer header "
     "masthead notice notices cookie cookies consent gdpr popup modal overlay newsletter subscribe "
     "subscription signup login search share sharing social related recommended comment comments "
     "commentlist disqus reply replies respond pagination pager widget toolbar skip".split())
+LAYOUT_WORDS = set(
+    "a all area bar block body bottom box btn button buttons center column container content "
+    "desktop entry fixed float form group holder icon icons id inner item items js layout left "
+    "link links list main media mobile module outer page panel placeholder post posts primary "
+    "right row secondary section site slot small sticky template text thread top unit wide wp "
+    "wrap wrapper".split())
 # Elements that say themselves that they hold the article, and what it earns them.
 ARTICLE, ARTICLE_POINTS = {"article", "main"}, 25.0
 
@@ -76,20 +84,28 @@ class Element:
         return at is not None
 
 
-def _marked_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+def _marked_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+    """Whether the tag marks an element as no article text; None if only a part
+    of a name does."""
     if tag in HIDDEN:
         return True
     if tag in ("html", "body", "article", "main"):
         return False
+    hidden: bool | None = False
     for name, value in attrs:
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
         if name == "role" and value and value.lower() in HIDDEN_ROLES:
             return True
-        if name in ("class", "id") and value and not HIDDEN_WORDS.isdisjoint(
-                _WORD.findall(_CAMEL.sub(" ", value).lower())):
-            return True
-    return False
+        # Ids of headings and paragraphs are made from their text.
+        if value and (name == "class" or name == "id" and tag != "p" and tag not in HEADINGS):
+            for label in value.split():
+                words = set(_WORD.findall(_CAMEL.sub(" ", label).lower()))
+                if not HIDDEN_WORDS.isdisjoint(words):
+                    if words <= HIDDEN_WORDS | LAYOUT_WORDS:
+                        return True
+                    hidden = None
+    return hidden
 
 
 class PageTree(HTMLParser):
@@ -99,7 +115,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("", None)
         self.open, self.blocks = [self.root], []
-        self.elements = [self.root]
+        self.elements, self.doubtful = [self.root], set()
         self.parts: list[str] = []
         self.linked, self.links = 0, 0
 
@@ -116,7 +132,7 @@ class PageTree(HTMLParser):
         if tag == "a":
             self.links = 1
         hidden = _marked_hidden(tag, attrs)
-        if tag not in CONTAINERS and tag not in BLOCKS and not hidden:
+        if tag not in CONTAINERS and tag not in BLOCKS and hidden is not True:
             return
         self.end_block()
         self.links = 0
@@ -126,8 +142,10 @@ class PageTree(HTMLParser):
         if self.open[-1].tag == "p" and tag in CONTAINERS:
             self.open.pop()
         if tag not in VOID:
-            self.open.append(Element(tag, self.open[-1], hidden))
+            self.open.append(Element(tag, self.open[-1], hidden is True))
             self.elements.append(self.open[-1])
+            if hidden is None:
+                self.doubtful.add(self.open[-1])
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -151,6 +169,17 @@ class PageTree(HTMLParser):
             self.linked += len(data) * self.links
 
 
+def _measure(page: PageTree) -> None:
+    """Count the text and the linked text of every element."""
+    for element in page.elements:
+        element.chars = element.linked = 0
+    for text, element, linked in page.blocks:
+        at = element
+        while at is not None:
+            at.chars, at.linked = at.chars + len(text), at.linked + linked
+            at = at.parent
+
+
 def _holder(element: Element) -> Element:
     """The element that a block counts for."""
     while element.tag in BLOCKS or element.tag in PARTS:
@@ -191,6 +220,10 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    _measure(page)
+    if link_lists := {e for e in page.doubtful if e.mostly_links}:
+        page.blocks = [b for b in page.blocks if not b[1].within(link_lists)]
+        _measure(page)
     headed = set()
     for text, element, linked in page.blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
@@ -201,10 +234,6 @@ def main_text(html: str) -> str:
             holder.parent.points += points / 2
         if element.tag in HEADINGS:
             headed.add(holder)
-        at = element
-        while at is not None:
-            at.chars, at.linked = at.chars + len(text), at.linked + linked
-            at = at.parent
     if not page.blocks:
         return ""
     best = max(page.elements, key=lambda e: e.score)

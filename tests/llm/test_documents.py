@@ -41,6 +41,18 @@ def test_page_text_has_what_stands_round_a_body_of_any_length(paragraphs):
         "Before.", *lines, "After."]
 
 
+def test_page_text_keeps_sections_named_after_their_titles():
+    page = """<article class="post has-sidebar"><h2 id="related-work">Related work</h2><p>One, two.</p>
+<section id="search-methods"><h2 id="search">Search</h2><p id="comment">We looked, and found.</p></section>
+<div class="social-history"><p>Lives alone, with a cat.</p></div>
+<div id="related-stories"><a href=a>Other story</a></div><div class="share-buttons">Tell all</div>
+<div class="post-comments"><p>Nice, thanks, a lot.</p></div></article>"""
+    for html in (page, page.replace("article", "div")):
+        assert main_text(html).split("\n") == [
+            "Related work", "One, two.", "Search", "We looked, and found.",
+            "Lives alone, with a cat."]
+
+
 def test_counts_of_the_quality_rules():
     run = "a b c d e f g h"
     text = f"{run}\n#1\n{run}\n\n{run} é"
