@@ -24,7 +24,9 @@ def keep_good_scores(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    field = quality_rules.train_line_field(docs, read(spark, folder, "labels"))
+    # Few bad examples are left in ``docs``, so all documents are learnt from.
+    field = quality_rules.train_line_field(
+        read(spark, folder, "documents"), read(spark, folder, "labels"))
     return quality_rules.with_quality_rules(docs, field).where("kept").select(docs.columns)
 
 

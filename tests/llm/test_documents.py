@@ -6,6 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellarlake.llm import near_copies, quality_classifier, quality_rules, toxicity
 from cellarlake.llm.html_text import main_text, with_main_text
 
@@ -90,6 +91,15 @@ def test_classifiers_are_right_on_held_out_documents(labelled):
     assert kept.agg(F.avg(F.expr("int(kept = (quality = 1))"))).first()[0] > 0.95
 
 
+def test_rules_learn_from_documents_that_were_filtered_out(spark, labelled, tmp_path):
+    labelled.write.parquet(f"{tmp_path}/documents.parquet")
+    known = labelled.where("doc_id < 300")
+    known.write.parquet(f"{tmp_path}/labels.parquet")
+    left = labelled.where("quality = 1 OR doc_id >= 300")
+    kept = corpus_pipeline.keep_by_rules(spark, left, str(tmp_path))
+    assert kept.where("quality = 1").count() > 280 and kept.where("quality = 0").count() < 3
+
+
 def test_odd_texts_have_scores_without_labels(odd, labelled):
     none = labelled.limit(0)
     assert odd.count() == quality_classifier.document_quality(odd, none).where("score = 0.5").count()
