@@ -140,12 +140,12 @@ def drop_near_copies(df: DataFrame, shingle: int = 3, doc_id: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """``df`` with one row of each group of near copies, that of the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id take part under a
-    number made from their text, behind all others. All columns are kept.
+    Of rows that repeat both id and text one stays; different texts may share an
+    id. Rows without an id come behind all others. All columns are kept.
     """
-    number = F.coalesce(F.col(doc_id).cast("bigint"),
-                        F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62))
-    numbered = df.withColumn("__row", number)
+    numbered = df.withColumn("__row", F.struct(
+        F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"),
+        F.xxhash64(text).alias("text")))
     groups = near_copy_groups(numbered, shingle, "__row", text)
     first = groups.select(F.col("component_id").alias("__row")).distinct()
     return numbered.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")

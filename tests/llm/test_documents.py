@@ -142,3 +142,11 @@ def test_near_copies_without_rows_or_ids(odd):
     left = near_copies.drop_near_copies(odd)
     assert left.columns == odd.columns
     assert left.where("doc_id IS NULL").count() == 1 and left.where("doc_id IN (8, 9)").count() == 1
+
+
+def test_different_texts_that_share_an_id_stay(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(50)) for w in "abc")
+    rows = [(1, one), (1, two), (1, two), (2, two), (2, three), (None, three)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = near_copies.drop_near_copies(df)
+    assert sorted(map(tuple, left.collect())) == [(1, one), (1, two), (2, three)]
