@@ -67,23 +67,23 @@ def ring_cells(rows: DataFrame, shards: int, cells: int, virtual_nodes: int = 64
 
 
 def assign_shards(df: DataFrame, shards: int = 8, doc_id: str = "doc_id", text: str = "text",
-                  cells: int | None = None) -> DataFrame:
+                  cells: int = 8192) -> DataFrame:
     """Shard and slot of every row: (doc_id, size, text_crc32, shard, slot).
 
     ``size`` is the text's UTF-8 bytes plus 1 and the shards' sizes are nearly
     equal. Slots count from 0 without gaps in every shard. Only the id decides
     a row's cell, or the text where the id is null; null texts are empty. All
-    rows are kept, repeats included. The ring has ``cells`` cells, 1,024 a
-    shard if not given.
+    rows are kept, repeats included. The ring has ``cells`` cells. Most rows
+    stay where they are when a shard is added, if that number stays the same.
+    More cells make the sizes of very many shards more even.
     """
-    cells = cells or 1024 * shards
     body = F.coalesce(F.col(text), F.lit(""))
     rows = df.select(F.col(doc_id).alias("doc_id"),
                      (F.octet_length(body) + 1).cast("bigint").alias("size"),
                      F.crc32(body).alias("text_crc32"))
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("bigint"), F.col("text_crc32")))
     rows = rows.withColumn("cell", F.pmod(key, F.lit(cells)).cast("int"))
-    # One row a cell: its length is fixed by the number of shards.
+    # One row a cell, however many rows there are.
     placed = F.broadcast(ring_cells(rows, shards, cells))
     within = Window.partitionBy("cell").orderBy("doc_id", "text_crc32", "size")
     slots = rows.withColumn("at", F.row_number().over(within) - 1)

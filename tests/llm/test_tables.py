@@ -38,7 +38,7 @@ def test_shards_are_even_and_gapless(docs, odd):
     sizes = rows.groupby("shard")["size"].sum()
     assert len(rows) == 3000 and len(sizes) == 8 and sizes.max() < 1.02 * sizes.min()
     assert all(sorted(s) == list(range(len(s))) for _, s in rows.groupby("shard")["slot"])
-    more = sharding.assign_shards(docs, shards=9, cells=8192).toPandas()
+    more = sharding.assign_shards(docs, shards=9).toPandas()
     both = rows.merge(more, on="doc_id")
     assert (both["shard_x"] != both["shard_y"]).mean() < 0.4
     assert sharding.assign_shards(odd).count() == 11
