@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarlake import jobs
 from cellarlake.plans import loading
-from cellarlake.plans.synthetic import DATES, synthetic_sales
+from cellarlake.plans.synthetic import DATES, seeded_draw, synthetic_sales, value_ranges
 from cellarlake.plans.warehouse import Warehouse
 from cellarlake.schemas import FEED_COLUMNS, WAREHOUSE_SCHEMAS
 from cellarlake.sources.csv import write_csv
@@ -214,6 +214,19 @@ def test_synthetic_sales_ranges_and_determinism(spark, small):
         assert 0.05 <= float(r.excise_tax) <= 0.20 and DATES[0] <= r.sales_date <= DATES[1]
 
 
+def test_synthetic_sales_count_frequent_ids_without_numbering_their_rows(spark):
+    ids = ["b"] * 20000 + [None] * 3 + [f"a{i}" for i in range(50)] + ["c"] * 5000
+    purchases = spark.createDataFrame([(i,) for i in ids], "inventory_id string")
+    ranges, rows = value_ranges(purchases, "inventory_id")
+    assert rows == len(ids) and ranges.count() < rows / 50
+    ordered = sorted(ids, key=lambda i: (i is not None, i or ""))
+    drawn = spark.range(1, 3001).select("id", seeded_draw(F.col("id"), 7, "purchase_row", 1, rows))
+    sales = synthetic_sales(spark, 3000, 5, 5, purchases, seed=7)
+    assert {r.sale_id: r.inventory_id for r in sales.collect()} == {
+        i: ordered[row - 1] for i, row in drawn.collect()}
+    assert synthetic_sales(spark, 10, 5, 5, purchases.limit(0), seed=7).count() == 0
+
+
 def test_business_views_are_queryable(spark, small):
     counts = {r.view_name: r.row_count
               for r in loading.register_business_views(spark, small).collect()}
