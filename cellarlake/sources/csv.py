@@ -4,6 +4,9 @@ header name.
 Fields holding a comma, a quote or a line break are quoted, with inner
 quotes doubled; leading and trailing spaces are kept; null is an empty
 field and the empty string a quoted empty field.
+
+Large files are split among tasks unless a field holds a line break: only a
+reader that starts at the top of the file can then tell where rows end.
 """
 
 from __future__ import annotations
@@ -19,7 +22,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
-    "multiLine": "true",
 }
 
 
@@ -28,9 +30,25 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column of a CSV folder as text, named by the header."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+def has_rows_over_lines(spark: SparkSession, path: str) -> bool:
+    """Whether lines may not be whole rows: one has an unpaired quote, or is
+    blank and so may be a row of one column."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    broken = (quotes % 2 == 1) | ~line.rlike(r"[^\x00-\x20]")
+    return spark.read.text(path).where(broken).limit(1).count() > 0
+
+
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """Every column of a CSV folder as text, named by the header.
+
+    ``multi_line`` says whether fields may hold line breaks; if not given, the
+    files are searched for them first.
+    """
+    if multi_line is None:
+        multi_line = has_rows_over_lines(spark, path)
+    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(
+        path, multiLine=multi_line)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

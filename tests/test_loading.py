@@ -12,7 +12,7 @@ from cellarlake.plans import loading
 from cellarlake.plans.synthetic import DATES, seeded_draw, synthetic_sales, value_ranges
 from cellarlake.plans.warehouse import Warehouse
 from cellarlake.schemas import FEED_COLUMNS, WAREHOUSE_SCHEMAS
-from cellarlake.sources.csv import write_csv
+from cellarlake.sources.csv import read_csv_text, write_csv
 from cellarlake.sources.tables import TableStore
 
 from .compare import assert_same_rows
@@ -194,6 +194,22 @@ def test_audit_reports_missing_parent(spark, small):
     assert ("dim_product", "missing_parent", "vendor_id") in report
 
 
+def test_large_csv_files_are_split_unless_fields_hold_line_breaks(spark):
+    for last, split in [('say "hi", twice', True), ("two\nlines", False), ("two\rlines", False)]:
+        path = _fresh("split") + "/csv"
+        texts = spark.range(20000).select("id", F.when(F.col("id") == 19999, last).otherwise(
+            F.concat(F.lit(" row "), "id")).alias("text")).coalesce(1)
+        write_csv(texts, path)
+        size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        try:
+            back = read_csv_text(spark, path)
+            assert (back.rdd.getNumPartitions() > 1) == split
+            assert back.count() == 20000 and back.where("id = 19999").first().text == last
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_synthetic_sales_ranges_and_determinism(spark, small):
     n = 2000
     a = synthetic_sales(spark, n, small.rows("dim_product"), small.rows("dim_purchase_order"),
