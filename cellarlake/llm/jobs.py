@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (html_text, mixing, near_copies, piece_codec, quality_classifier, quality_rules,
-               sharding, token_counts, toxicity, vector_search)
+               sharding, term_divergence, token_counts, toxicity, vector_search)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -68,3 +68,7 @@ def mixture_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def shards_job(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.document_shards(read(spark, folder, "documents"))
+
+
+def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return term_divergence.source_divergence(read(spark, folder, "documents"))
