@@ -16,16 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import new_run_dir
 
 LETTERS = bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256))
 # Lower case for A-Z, a blank for every byte that is in no word.
 AS_WORDS = bytes(b if b in LETTERS else 32 for b in range(256)).lower()
-PARTS = "lang string, source string, digest bigint, word string, n bigint, docs bigint"
+PARTS = ("lang string, digest bigint, word string, "
+         "sources array<struct<source string, n bigint, docs bigint>>")
 
 
 def words_of(text: str) -> list[bytes]:
@@ -33,61 +35,86 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(AS_WORDS).split()
 
 
+def _rows_of_words(lang: str, counts: dict, digest_bits: int) -> pa.RecordBatch:
+    """One row per word from the counters (occurrences, documents) by source."""
+    words = list(set().union(*(total for total, _ in counts.values())))
+    places = {word: i for i, word in enumerate(words)}
+    at = np.fromiter((places[w] for total, _ in counts.values() for w in total), np.int64)
+    source = np.repeat(np.arange(len(counts)), [len(total) for total, _ in counts.values()])
+    n = np.fromiter((n for total, _ in counts.values() for n in total.values()), np.int64)
+    docs = np.fromiter((d[w] for total, d in counts.values() for w in total), np.int64)
+    order = np.argsort(at, kind="stable")
+    ends = np.searchsorted(at[order], np.arange(len(words) + 1)).astype(np.int32)
+    each = pa.StructArray.from_arrays(
+        [pa.array(counts, pa.string()).take(pa.array(source[order])), pa.array(n[order]),
+         pa.array(docs[order])], ["source", "n", "docs"])
+    digests = np.fromiter((xxhash.xxh64_intdigest(w) >> (64 - digest_bits) for w in words),
+                          np.uint64)
+    return pa.RecordBatch.from_arrays(
+        [pa.repeat(pa.scalar(lang), len(words)), pa.array(digests.view(np.int64)),
+         pa.array(words, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(ends, each)],
+        ["lang", "digest", "word", "sources"])
+
+
 def word_parts(documents: DataFrame, digest_bits: int = 64, most: int = 500_000) -> DataFrame:
     """Occurrences and documents of each word by language and source, added up
-    within each task as far as ``most`` words at a time."""
-    def rows(found: dict) -> pd.DataFrame:
-        out = [(lang, source, xxhash.xxh64_intdigest(word) >> (64 - digest_bits), word, n,
-                docs[word])
-               for (lang, source), (total, docs) in found.items() for word, n in total.items()]
-        lang, source, digest, word, n, docs = zip(*out)
-        return pd.DataFrame({
-            "lang": lang, "source": source, "digest": np.array(digest, np.uint64).view(np.int64),
-            "word": [w.decode("utf-8", "replace") for w in word], "n": n, "docs": docs})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, size = defaultdict(lambda: (Counter(), Counter())), 0
+    within each task as far as about ``most`` words at a time."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = defaultdict(lambda: defaultdict(lambda: (Counter(), Counter()))), 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = words_of(text)
-                total, docs = found[lang, source]
+                total, docs = found[lang][source]
                 size -= len(total)
                 total.update(words)
                 docs.update(set(words))
                 size += len(total)
                 if size >= most:
-                    yield rows(found)
+                    yield from (_rows_of_words(*f, digest_bits) for f in found.items())
                     found.clear()
                     size = 0
-        if size:
-            yield rows(found)
-    return documents.select("lang", "source", "text").mapInPandas(count, PARTS)
+        yield from (_rows_of_words(*f, digest_bits) for f in found.items())
+    return documents.select("lang", "source", "text").mapInArrow(count, PARTS)
+
+
+def _frequent(parts: DataFrame, least_docs: int) -> DataFrame:
+    """(lang, digest, other, sources) of words in enough documents. The parts of
+    a word meet once; nothing is shuffled between the two sums."""
+    word = ["lang", "digest", "other"]
+    return (parts.repartition("lang", "digest").select(*word, F.inline("sources"))
+            .groupBy(*word, "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            .groupBy(*word).agg(
+                F.sum("docs").alias("docs"),
+                F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("sources"))
+            .where(F.col("docs") >= least_docs).drop("docs"))
 
 
 def frequent_words(parts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
-    """The words in at least ``least_docs`` documents of their language, as
-    (lang, source, digest, other, n), and the text of each digest.
+    """The words in at least ``least_docs`` documents of their language, with
+    their occurrences by source, and the text of each digest.
 
     ``other`` is the text of a word that shares its digest with another one, and
     else null: only such words are counted by their texts.
     """
-    def added_up(rows: DataFrame, *by) -> DataFrame:
-        return rows.groupBy("lang", *by).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-
-    counts = added_up(parts, "source", "digest")
-    often = added_up(counts, "digest").where(F.col("docs") >= least_docs)
-    texts = (parts.join(often.select("digest").distinct(), "digest", "left_semi")
-             .groupBy("digest").agg(F.min("word").alias("word"), F.max("word").alias("last"))
-             .checkpoint())
+    nothing = F.lit(None).cast("string")
+    words = _written(_frequent(parts.select("lang", "digest", nothing.alias("other"), "sources"),
+                               least_docs))
+    texts = _written(
+        parts.select("digest", "word").join(words.select("digest"), "digest", "left_semi")
+        .groupBy("digest").agg(F.min("word").alias("word"), F.max("word").alias("last")))
     shared = texts.where("word != last").select("digest")
-    apart = added_up(parts.join(shared, "digest", "left_semi"), "source", "digest",
-                     F.col("word").alias("other"))
-    counts = (counts.join(shared, "digest", "left_anti")
-              .withColumn("other", F.lit(None).cast("string")).unionByName(apart))
-    often = added_up(counts, "digest", "other").where(F.col("docs") >= least_docs)
-    same = (F.col("a.lang") == F.col("b.lang")) & (F.col("a.digest") == F.col("b.digest")) \
-        & F.col("a.other").eqNullSafe(F.col("b.other"))
-    return counts.alias("a").join(often.alias("b"), same, "left_semi").drop("docs"), texts
+    apart = _frequent(parts.join(shared, "digest", "left_semi")
+                      .select("lang", "digest", F.col("word").alias("other"), "sources"),
+                      least_docs)
+    return words.join(shared, "digest", "left_anti").select(apart.columns).unionAll(apart), texts
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder, which lost executors don't take
+    along."""
+    place = new_run_dir(df.sparkSession, "words")
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
 
 
 def _share(n: Column, total: Column, words: Column) -> Column:
@@ -138,54 +165,48 @@ def source_divergence(df: DataFrame, least_docs: int = 10, top: int = 10,
     without rows has none. Repeated rows count as documents of their own. Other
     columns are not looked at.
     """
-    checkpoint_dir(df.sparkSession)
     documents = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
                             for c in ("lang", "source", "text")])
-    parts = word_parts(documents, digest_bits).checkpoint()
-    counts, texts = frequent_words(parts, least_docs)
-    counts = counts.checkpoint()
+    counts, texts = frequent_words(_written(word_parts(documents, digest_bits)), least_docs)
     word = ["lang", "digest", "other"]
 
     # One row per language: its sources in order, their words and its own.
-    size = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = (documents.select("lang", "source").distinct().join(size, ["lang", "source"], "left")
-               .groupBy("lang").agg(
-                   F.array_sort(F.collect_list(F.struct(
-                       "source", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"),
-                   F.coalesce(F.sum("total"), F.lit(0)).alias("lang_total")))
-    in_lang = counts.groupBy(*word).agg(
-        F.sum("n").alias("lang_n"),
-        F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("by_source"))
-    vocabulary = in_lang.groupBy("lang").agg(F.count("*").alias("words"))
-    langs = sources.join(vocabulary, "lang", "left").fillna(0, ["words"])
-
-    shares = F.transform("sources", lambda s: _share(
-        F.coalesce(F.try_element_at("by_source", s["source"]), F.lit(0)), s["total"],
-        F.col("words")))
-    words = in_lang.join(langs, "lang").select(
-        *word, shares.alias("shares"), F.map_keys("by_source").alias("seen_in"),
-        F.col("sources.source").alias("names"),
-        _share(F.col("lang_n"), F.col("lang_total"), F.col("words")).alias("lang_share")) \
-        .checkpoint()
-
-    names = langs.select("lang", F.posexplode("sources.source").alias("at", "source"))
-    others = langs.select("lang", F.posexplode("sources.source").alias("other", "item"))
+    size = counts.select("lang", F.explode("sources").alias("source", "n")) \
+        .groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    vocabulary = counts.groupBy("lang").agg(F.count("*").alias("words"))
+    langs = _written(
+        documents.select("lang", "source").distinct().join(size, ["lang", "source"], "left")
+        .groupBy("lang").agg(
+            F.array_sort(F.collect_list(F.struct(
+                "source", F.coalesce("total", F.lit(0)).alias("total")))).alias("all"),
+            F.coalesce(F.sum("total"), F.lit(0)).alias("lang_total"))
+        .join(vocabulary, "lang", "left").fillna(0, ["words"]))
+
+    seen = F.transform("all", lambda s: F.coalesce(
+        F.try_element_at("sources", s["source"]), F.lit(0)))
+    shares = F.zip_with("all", "seen", lambda s, n: _share(n, s["total"], F.col("words")))
+    lang_n = F.aggregate("seen", F.lit(0).cast("long"), lambda a, n: a + n)
+    words = counts.join(langs, "lang").withColumn("seen", seen).select(
+        *word, "seen", shares.alias("shares"),
+        _share(lang_n, F.col("lang_total"), F.col("words")).alias("lang_share"))
+
+    names = langs.select("lang", F.posexplode("all.source").alias("at", "source"))
+    others = langs.select("lang", F.posexplode("all.source").alias("other", "item"))
     pairs = (names.join(others, "lang").where("at != other")
              .join(_source_distances(words.select("lang", "shares")), ["lang", "at", "other"],
                    "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item",
                      F.coalesce("value", F.lit(0)).cast("long").alias("value")))
 
-    each = F.arrays_zip(F.col("names").alias("source"), F.col("shares").alias("share"))
-    telling = (words.select(*word, "lang_share", "seen_in", F.inline(each))
-               .where((F.col("share") > F.col("lang_share"))
-                      & F.array_contains("seen_in", F.col("source")))
-               .select(*word, "source", _distance(F.col("share"), F.col("lang_share"))
+    each = F.arrays_zip("seen", "shares")
+    telling = (words.select(*word, "lang_share", F.posexplode(each).alias("at", "its"))
+               .where((F.col("its.seen") > 0) & (F.col("its.shares") > F.col("lang_share")))
+               .select(*word, "at", _distance(F.col("its.shares"), F.col("lang_share"))
                        .alias("value")))
-    group = Window.partitionBy("lang", "source")
-    # Texts are needed from here on: for the best words and those that tie.
-    best = telling.withColumn("place", F.rank().over(group.orderBy(F.desc("value")))) \
-        .where(F.col("place") <= top)
+    # Words that tie with the last place stay until their texts are known.
+    best = telling.withColumn("place", F.rank().over(
+        Window.partitionBy("lang", "at").orderBy(F.desc("value")))) \
+        .where(F.col("place") <= top).join(names, ["lang", "at"])
     terms = best.join(texts, "digest").select(
         "lang", "source", F.lit("term").alias("part"),
         F.coalesce("other", "word").alias("item"), F.col("value").cast("long").alias("value"))
