@@ -102,10 +102,11 @@ def frequent_words(parts: DataFrame, least_docs: int) -> tuple[DataFrame, DataFr
     texts = _written(
         parts.select("digest", "word").join(words.select("digest"), "digest", "left_semi")
         .groupBy("digest").agg(F.min("word").alias("word"), F.max("word").alias("last")))
-    shared = texts.where("word != last").select("digest")
-    apart = _frequent(parts.join(shared, "digest", "left_semi")
-                      .select("lang", "digest", F.col("word").alias("other"), "sources"),
-                      least_docs)
+    # Of four billion words, about one pair shares its 64 bits: this stays small.
+    shared = F.broadcast(texts.where("word != last").select("digest"))
+    apart = _written(_frequent(
+        parts.join(shared, "digest", "left_semi")
+        .select("lang", "digest", F.col("word").alias("other"), "sources"), least_docs))
     return words.join(shared, "digest", "left_anti").select(apart.columns).unionAll(apart), texts
 
 
