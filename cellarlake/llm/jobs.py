@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (html_text, mixing, near_copies, piece_codec, quality_classifier, quality_rules,
+from . import (copy_index, html_text, mixing, near_copies, piece_codec, quality_classifier, quality_rules,
                sharding, term_divergence, token_counts, toxicity, vector_search)
 
 
@@ -70,5 +70,9 @@ def shards_job(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.document_shards(read(spark, folder, "documents"))
 
 
+def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:
+    return copy_index.exact_copies(read(spark, folder, "documents"))
+
+
 def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
     return term_divergence.source_divergence(read(spark, folder, "documents"))

@@ -120,7 +120,7 @@ def _with_next_arcs(nodes: DataFrame) -> DataFrame:
             .withColumn("after_out", F.coalesce(F.col("sibling") * 2, F.col("parent") * 2 + 1)))
 
 
-def _followed(_, block: pd.DataFrame) -> pd.DataFrame:
+def _followed(block: pd.DataFrame) -> pd.DataFrame:
     """For both arcs of the block's nodes, the arc by which the tour next leaves
     the block, and the sums on the way there."""
     block = block.sort_values("node")
