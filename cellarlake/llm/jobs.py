@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (copy_index, html_text, mixing, near_copies, piece_codec, quality_classifier, quality_rules,
-               sharding, term_divergence, token_counts, toxicity, vector_search)
+from . import (copy_index, html_text, mixing, near_copies, piece_codec, quality_classifier,
+               quality_rules, sharding, term_divergence, token_counts, toxicity, vector_search)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
