@@ -17,7 +17,7 @@ from .functions.text import blank_to_null
 from .plans import analytics, demand, kpis, loading, quality, sketches, vendors
 from .plans.synthetic import synthetic_sales
 from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_list,
-                              write_warehouse)
+                              write_warehouse, written_totals)
 from .session import new_run_dir
 from .sources.feeds import Feeds
 from .sources.tables import TableStore
@@ -92,6 +92,14 @@ def warehouse_build_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return write_warehouse(_warehouse(spark, feeds_dir), new_run_dir(spark, "warehouse"))
 
 
+def csv_warehouse_job(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Write all seven tables from feeds delivered as CSV folders; return each
+    table's counts with its total units and dollars."""
+    location = new_run_dir(spark, "csv-warehouse")
+    counts = write_warehouse(Warehouse(Feeds.read_csv(spark, csv_dir)), location)
+    return counts.join(written_totals(spark, location), "table_name")
+
+
 # --- business questions ---------------------------------------------------------
 
 def monthly_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import in_year, year_is
-from ..functions.numbers import MONEY, is_plain_number
+from ..functions.numbers import MONEY, TOTAL, is_plain_number
 from ..functions.text import blank_to_null, clean_text, strip_text
 from ..operators.ordering import with_dense_ids
 from ..schemas import DIMENSIONS, FACTS, FEED_COLUMNS, LOAD_ORDER, WAREHOUSE_SCHEMAS
@@ -362,10 +362,13 @@ class StoredWarehouse(Warehouse):
         statistics can use to skip row groups."""
         return in_year(column, year)
 
+    def stored(self, table: str) -> DataFrame:
+        return self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(
+            f"{self.location}/{table}")
+
     def built(self, table: str) -> Built:
         if table not in self._built:
-            df = self.spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(
-                f"{self.location}/{table}")
+            df = self.stored(table)
             rows = df.count() if table.startswith("dim_") else None
             self._built[table] = Built(df, None, rows)
         return self._built[table]
@@ -446,6 +449,22 @@ def write_warehouse(w: Warehouse, location: str) -> DataFrame:
                                           "rows_rejected bigint")
 
 
+def written_totals(spark: SparkSession, location: str) -> DataFrame:
+    """(table_name, units, dollars) of each written table: what was sold, bought
+    or in stock, and its amount; null where a table has no such column or row."""
+    w = StoredWarehouse(spark, location)
+    parts = []
+    for name in LOAD_ORDER:
+        columns = {"units": ("sales_quantity", "quantity", "on_hand"),
+                   "dollars": ("sales_dollars", "dollars")}
+        table, kinds = w.stored(name), {"units": "bigint", "dollars": TOTAL}
+        parts.append(table.agg(*[
+            next((F.sum(c) for c in names if c in table.columns), F.max(F.lit(None)))
+            .cast(kinds[total]).alias(total) for total, names in columns.items()])
+            .select(F.lit(name).alias("table_name"), "units", "dollars"))
+    return reduce(DataFrame.unionAll, parts)
+
+
 # --- reference SQL -----------------------------------------------------------
 # The same seven tables written as DuckDB SQL over the raw feeds (registered
 # as views under their feed names). Tests compare the Spark builders with it.

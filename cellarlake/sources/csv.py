@@ -11,6 +11,10 @@ reader that starts at the top of the file can then tell where rows end.
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,35 +34,60 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def has_rows_over_lines(spark: SparkSession, path: str) -> bool:
-    """Whether lines may not be whole rows: one has an unpaired quote, or is
-    blank and so may be a row of one column."""
-    line = F.col("value")
+def csv_headers(spark: SparkSession, path: str) -> list[tuple[list[str], list[str], bool]]:
+    """What the files of a CSV folder look like: each distinct header as a list
+    of column names, the files that have it, and whether a line of theirs may not
+    be a whole row.
+
+    That is so if a line has an unpaired quote, or is blank and so may be a row
+    of one column. The files are read once, as lines; only a row per header
+    reaches the driver, with the files' names.
+    """
+    line, at = F.col("value"), F.col("_metadata.file_block_start")
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    broken = (quotes % 2 == 1) | ~line.rlike(r"[^\x00-\x20]")
-    return spark.read.text(path).where(broken).limit(1).count() > 0
+    blank = ~line.rlike(r"[^\x00-\x20]")
+    files = (spark.read.text(path)
+             .select(line, F.col("_metadata.file_path").alias("file"), blank.alias("blank"),
+                     ((quotes % 2 == 1) | blank).alias("broken"),
+                     F.struct(at, F.monotonically_increasing_id()).alias("place"))
+             .groupBy("file").agg(
+                 F.min_by("value", F.when(~F.col("blank"), F.col("place"))).alias("header"),
+                 F.max("broken").alias("broken")))
+    headers = files.where(F.col("header").isNotNull()).groupBy("header").agg(
+        F.collect_list("file").alias("files"), F.max("broken").alias("broken"))
+    return [(next(csv.reader([r.header])), r.files, r.broken)
+            for r in headers.orderBy("header").collect()]
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
-    """Every column of a CSV folder as text, named by the header.
+def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The columns of a CSV folder as text, named by the header of each file.
 
-    ``multi_line`` says whether fields may hold line breaks; if not given, the
-    files are searched for them first.
+    Files may list their columns in different orders. ``columns`` says which are
+    wanted (by default all of the first header), and every file must have them.
     """
-    if multi_line is None:
-        multi_line = has_rows_over_lines(spark, path)
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(
-        path, multiLine=multi_line)
+    found = csv_headers(spark, path)
+    columns = list(columns or (found[0][0] if found else []))
+    parts = []
+    for names, files, broken in found:
+        missing = [c for c in columns if c not in names]
+        if missing:
+            raise ValueError(f"{files[0]} lacks columns {missing}")
+        part = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names])) \
+            .options(**CSV_OPTIONS).csv(path, multiLine=broken)
+        if len(found) > 1:  # a filter on names of files keeps the others unread
+            part = part.where(F.col("_metadata.file_path").isin(files))
+        parts.append(part.select(*[F.col(f"`{c}`") for c in columns]))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType())
+                                                       for c in columns]))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder binding columns by header name, cast to ``schema``.
 
-    Column order in the files does not matter; a column the header lacks
+    Column order in the files does not matter; a column that a header lacks
     raises instead of shifting the others.
     """
-    text = read_csv_text(spark, path)
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
-    if missing:
-        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    text = read_csv_text(spark, path, schema.names)
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -1,6 +1,7 @@
 """Reading the six raw feeds and turning them into typed staging frames.
 
-Feeds are Parquet files (or folders) named after the feed. Columns are always
+Feeds are Parquet files (or folders) named after the feed, or folders of CSV
+files. Columns are always
 bound by name, so a feed whose columns arrive in another order still loads.
 """
 
@@ -17,6 +18,7 @@ from ..functions.numbers import MONEY
 from ..functions.text import clean_text, strip_text
 from ..schemas import FEED_COLUMNS, FEEDS, INT, TEXT
 from ..schemas import MONEY as MONEY_KIND
+from .csv import read_csv_text
 
 
 def feed_path(feeds_dir: str, name: str) -> str:
@@ -29,6 +31,18 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(feeds_dir, name))
 
 
+def read_csv_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A raw feed from the CSV folder ``<folder>/<name>``, bound by header name.
+
+    Numbers get their types; dates and other text stay as they are, except that
+    empty text is null."""
+    kinds = dict(FEED_COLUMNS[name])
+    text = read_csv_text(spark, f"{folder.rstrip('/')}/{name}", list(kinds))
+    types = {INT: "bigint", MONEY_KIND: MONEY}
+    return text.select(*[F.when(F.col(c) != "", F.col(c)).cast(types.get(k, "string")).alias(c)
+                         for c, k in kinds.items()])
+
+
 def staged_column(name: str, kind: str, text: Callable[[Column], Column] = clean_text) -> Column:
     """One feed column in its staging type, under its own name."""
     col = F.col(name)
@@ -79,6 +93,11 @@ class Feeds:
     def read(cls, spark: SparkSession, feeds_dir: str) -> "Feeds":
         return cls(**{name: read_feed(spark, feeds_dir, name) for name in FEEDS})
 
+    @classmethod
+    def read_csv(cls, spark: SparkSession, folder: str) -> "Feeds":
+        """The feeds delivered as six folders of CSV files."""
+        return cls(**{name: read_csv_feed(spark, folder, name) for name in FEEDS})
+
     def raw(self, name: str) -> DataFrame:
         return getattr(self, name)
 

@@ -12,7 +12,8 @@ from cellarlake.plans import loading
 from cellarlake.plans.synthetic import DATES, seeded_draw, synthetic_sales, value_ranges
 from cellarlake.plans.warehouse import Warehouse
 from cellarlake.schemas import FEED_COLUMNS, WAREHOUSE_SCHEMAS
-from cellarlake.sources.csv import read_csv_text, write_csv
+from cellarlake.sources.csv import CSV_OPTIONS, read_csv_text, write_csv
+from cellarlake.sources.feeds import Feeds
 from cellarlake.sources.tables import TableStore
 
 from .compare import assert_same_rows
@@ -249,3 +250,28 @@ def test_business_views_are_queryable(spark, small):
     assert counts["top_products_by_quantity_v"] == 5
     top = spark.sql("SELECT product_id FROM top_products_by_quantity_v").collect()
     assert len(top) == 5
+
+
+def test_csv_files_of_one_folder_may_differ_in_column_order(spark):
+    path = _fresh("orders") + "/csv"
+    schema = WAREHOUSE_SCHEMAS["dim_vendor"]
+    rows = [(1, 5, "one"), (2, 6, "two, \"2\""), (3, 7, "three")]
+    orders = (schema.names, schema.names[::-1], ["vendor_name", *schema.names[:2]])
+    for row, columns in zip(rows, orders):
+        write_csv(spark.createDataFrame([row], schema).select(*columns), f"{path}/{row[0]} of 3")
+    assert sorted(map(tuple, loading.read_csv_by_header(spark, f"{path}/*", schema).collect())) == rows
+    write_csv(spark.createDataFrame([(4, 8)], "vendor_id long, vendor_number long"), f"{path}/4")
+    with pytest.raises(ValueError, match="lacks columns"):
+        loading.read_csv_by_header(spark, f"{path}/*", schema)
+
+
+def test_warehouse_from_csv_feeds_equals_that_from_parquet(spark, small):
+    folder = _fresh("csv-feeds")
+    for name, feed in small.feeds.items():
+        first = F.col("PONumber" if "PONumber" in feed.columns else "Brand") % 2 == 0
+        for part, columns in ((feed.where(first), feed.columns),
+                              (feed.where(~first), feed.columns[::-1])):
+            part.select(*columns).write.mode("append").options(**CSV_OPTIONS).csv(f"{folder}/{name}")
+    text = Warehouse(Feeds.read_csv(spark, folder))
+    for name in WAREHOUSE_SCHEMAS:
+        assert_same_rows(text.built(name).table.collect(), small.built(name).table.collect())
