@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.text import blank_to_null
-from .plans import analytics, demand, kpis, loading, quality, sketches, vendors
+from .plans import analytics, answers, demand, kpis, loading, quality, sketches, vendors
 from .plans.synthetic import synthetic_sales
 from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_list,
                               write_warehouse, written_totals)
@@ -348,6 +348,16 @@ def load_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return loading.load_warehouse(w.tables(), store)
 
 
+def stored_warehouse_answers_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load the warehouse once, answer all business questions from what is
+    stored, and return every answer's numbers."""
+    run = new_run_dir(spark, "answers")
+    store = TableStore(spark, f"{run}/warehouse")
+    loading.load_warehouse(_warehouse(spark, feeds_dir).tables(), store, by_month=True)
+    return answers.all_measures(
+        answers.write_answers(loading.LoadedWarehouse(store), f"{run}/answers"))
+
+
 def audit_loaded_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Load the warehouse, then audit the stored keys and references."""
     store = TableStore(spark, new_run_dir(spark, "stored"))

@@ -122,6 +122,23 @@ def test_batch_append_restarts_without_duplicates(spark, small):
     assert ids == list(range(1, facts.count() + 1))
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_grown_batches_get_ids_that_no_other_row_has(spark, by_month):
+    store = TableStore(spark, _fresh("grown"))
+    loading.load_warehouse(_shop(spark, [10]), store, by_month=by_month)
+    facts = _shop(spark, range(4))["fact_sales"]
+    january, june = facts, facts.withColumn("sales_date", F.lit("2016-06-01").cast("date"))
+    undated = facts.withColumn("sales_date", F.lit(None).cast("date"))
+    for batch, rows in (("b1", january.limit(2)), ("b2", undated.limit(2)),
+                        ("b1", june), ("b2", june.limit(1)), ("b1", june)):
+        loading.append_fact_batch(store, "fact_sales", rows, batch)
+        ids = [r.sale_id for r in loading.read_fact(store, "fact_sales").collect()]
+        assert len(set(ids)) == len(ids)
+    by_batch = {b: sorted(r.sale_id for r in store.read("fact_sales").where(f"load_batch = '{b}'")
+                          .collect()) for b in ("full", "b1", "b2")}
+    assert by_batch == {"full": [1], "b1": [6, 7, 8, 9], "b2": [4]}
+
+
 def test_upsert_keeps_ids_and_numbers_new_keys(spark):
     store = TableStore(spark, _fresh("upsert"))
     schema = WAREHOUSE_SCHEMAS["dim_product"]
