@@ -12,14 +12,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .functions.text import blank_to_null
-from .plans import analytics, answers, demand, kpis, loading, quality, sketches, vendors
+from .plans import (analytics, answers, demand, kpis, load_rules, loading, prices, quality,
+                    sketches, stock, vendors)
 from .plans.synthetic import synthetic_sales
-from .plans.warehouse import (Warehouse, canonical_vendor_names, clean_price_list,
-                              write_warehouse, written_totals)
+from .plans.warehouse import (FEED_ROW, Warehouse, canonical_vendor_names, clean_price_list,
+                              invoice_vendor_names, write_warehouse, written_totals)
 from .session import new_run_dir
-from .sources.feeds import Feeds
+from .sources.feeds import Feeds, read_feed
 from .sources.tables import TableStore
 from .streaming import receipts as receipt_stream
 from .streaming import sales as sales_stream
@@ -100,6 +102,20 @@ def csv_warehouse_job(spark: SparkSession, csv_dir: str) -> DataFrame:
     return counts.join(written_totals(spark, location), "table_name")
 
 
+def vendor_corrections_job(spark: SparkSession, feeds_dir: str,
+                           corrections: DataFrame) -> DataFrame:
+    """Write the vendor and purchase-order dimensions with corrected vendor names
+    (vendor_number, vendor_name); return each vendor's name before and after."""
+    w, run = Warehouse(Feeds.read(spark, feeds_dir), corrections), new_run_dir(spark, "names")
+    for name in ("dim_vendor", "dim_purchase_order"):
+        w.built(name).table.write.parquet(f"{run}/{name}")
+    automatic = invoice_vendor_names(w.staged_invoices).withColumnRenamed(
+        "canonical_name", "automatic_name")
+    return (spark.read.parquet(f"{run}/dim_vendor").join(automatic, "vendor_number", "left")
+            .select("vendor_number", "automatic_name", "vendor_name",
+                    (~F.col("automatic_name").eqNullSafe(F.col("vendor_name"))).alias("corrected")))
+
+
 # --- business questions ---------------------------------------------------------
 
 def monthly_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -333,6 +349,19 @@ def vendor_lead_time_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return analytics.vendor_lead_time(_warehouse(spark, feeds_dir))
 
 
+def fifo_stock_value_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stock.fifo_stock_value(_warehouse(spark, feeds_dir))
+
+
+def store_transfer_plan_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stock.store_transfer_plan(_warehouse(spark, feeds_dir))
+
+
+def price_change_impact_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return prices.price_change_impact(_warehouse(spark, feeds_dir),
+                                      read_feed(spark, feeds_dir, "price_changes"))
+
+
 # --- validation, loading and exports ------------------------------------------------
 
 def validate_tables_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -341,6 +370,18 @@ def validate_tables_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return loading.validate_tables(w.tables()).counts
 
 
+def validate_by_load_rules_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """What each loader's rules drop from every table. The tables are built and
+    written once, with each row's place in its feed."""
+    run = new_run_dir(spark, "load-rules")
+    built = Warehouse(Feeds.read(spark, feeds_dir).with_places(FEED_ROW)).tables()
+    for name, table in built.items():
+        table.write.parquet(f"{run}/{name}")
+    tables = {n: spark.read.schema(t.schema).parquet(f"{run}/{n}") for n, t in built.items()}
+    return load_rules.rule_report({name: load_rules.apply_rules(tables, rules)
+                                   for name, rules in load_rules.RULE_SETS.items()})
+
+
 def load_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Validate and store the warehouse (overwrite); return what is stored."""
     store = TableStore(spark, new_run_dir(spark, "stored"))

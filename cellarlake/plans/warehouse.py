@@ -30,6 +30,10 @@ UNKNOWN_PRODUCT, UNKNOWN_PO, NO_VENDOR = "unknown_product", "unknown_po", "no_ve
 NULL_SIZE, BAD_VOLUME, KEPT = "null_size", "bad_volume", "kept"
 
 
+# Place of a row in its feed's files, carried into the facts if the feed has it.
+FEED_ROW = "feed_row"
+
+
 @dataclass
 class Built:
     """A built table, its rows left out (with a ``reason``) and, when known,
@@ -44,14 +48,18 @@ class Built:
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Columns of a warehouse table, in order and with their declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                       for f in WAREHOUSE_SCHEMAS[table].fields])
+                       for f in WAREHOUSE_SCHEMAS[table].fields],
+                     *[c for c in df.columns if c == FEED_ROW])
 
 
 # --- vendor names -----------------------------------------------------------
 
-def invoice_vendor_names(invoices: DataFrame) -> DataFrame:
+def invoice_vendor_names(invoices: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
     """(vendor_number, canonical_name) for each vendor number on the invoices.
 
+    A name that ``corrections`` (vendor_number, vendor_name) gives for a vendor
+    is its canonical name; of several, the smallest. Without one:
+
     The canonical name is the stripped name carried by the most distinct
     POs; re-sent invoice rows count once and ties go to the smallest name.
     The per-(vendor, name, PO) reduction and the arg-max are both ordinary
@@ -65,7 +73,12 @@ def invoice_vendor_names(invoices: DataFrame) -> DataFrame:
     counts = named.groupBy("vendor_number", "name").agg(F.count(F.lit(1)).alias("pos"))
     best = counts.groupBy("vendor_number").agg(
         F.min(F.struct((-F.col("pos")).alias("neg_pos"), F.col("name"))).alias("best"))
-    return best.select("vendor_number", F.col("best.name").alias("canonical_name"))
+    names = best.select("vendor_number", F.col("best.name").alias("canonical_name"))
+    if corrections is None:
+        return names
+    given = corrections.groupBy("vendor_number").agg(F.min("vendor_name").alias("given"))
+    return names.join(given, "vendor_number", "full").select(
+        "vendor_number", F.coalesce("given", "canonical_name").alias("canonical_name"))
 
 
 def canonical_vendor_names(invoices: DataFrame, price_list: DataFrame) -> DataFrame:
@@ -85,18 +98,18 @@ def canonical_vendor_names(invoices: DataFrame, price_list: DataFrame) -> DataFr
 
 # --- dimensions -------------------------------------------------------------
 
-def build_dim_vendor(invoices: DataFrame) -> Built:
+def build_dim_vendor(invoices: DataFrame, corrections: DataFrame | None = None) -> Built:
     """One row per vendor number on the invoices, with its canonical name
     (null when every name it carries is blank)."""
     numbers = invoices.where(F.col("VendorNumber").isNotNull()) \
         .select(F.col("VendorNumber").alias("vendor_number")).distinct()
-    vendors = numbers.join(invoice_vendor_names(invoices), "vendor_number", "left").select(
+    vendors = numbers.join(invoice_vendor_names(invoices, corrections), "vendor_number", "left").select(
         "vendor_number", F.col("canonical_name").alias("vendor_name"))
     numbered, rows = with_dense_ids(vendors, ["vendor_number"], "vendor_id")
     return Built(_conform(numbered, "dim_vendor"), None, rows)
 
 
-def build_dim_purchase_order(invoices: DataFrame) -> Built:
+def build_dim_purchase_order(invoices: DataFrame, corrections: DataFrame | None = None) -> Built:
     """One row per invoiced PO with parsed dates, billed totals and vendor.
 
     Re-sent copies of a PO collapse into one row; the approval code is not
@@ -110,7 +123,7 @@ def build_dim_purchase_order(invoices: DataFrame) -> Built:
         F.col("po.InvoiceDate").alias("invoice_date"), F.col("po.PayDate").alias("pay_date"),
         F.col("po.Quantity").alias("quantity"), F.col("po.Dollars").alias("dollars"),
         F.col("po.Freight").alias("freight"), F.col("po.VendorNumber").alias("vendor_number"))
-    named = orders.join(invoice_vendor_names(invoices), "vendor_number", "left") \
+    named = orders.join(invoice_vendor_names(invoices, corrections), "vendor_number", "left") \
         .withColumnRenamed("canonical_name", "vendor_name")
     numbered, rows = with_dense_ids(named, ["po_number"], "po_id")
     return Built(_conform(numbered, "dim_purchase_order"), None, rows)
@@ -179,8 +192,9 @@ def _key(column: str) -> Column:
 def _split(keyed: DataFrame, reason: Column, feed: str, table: str, keep: tuple[str, ...],
            columns: list[Column]) -> Built:
     keyed = keyed.withColumn("reason", reason)
-    staged = stage_feed(keyed.where(F.col("reason").isNull()), feed, keep, blank_to_null)
-    kept = _conform(staged.select(*columns), table)
+    place = tuple(c for c in keyed.columns if c == FEED_ROW)
+    staged = stage_feed(keyed.where(F.col("reason").isNull()), feed, keep + place, blank_to_null)
+    kept = _conform(staged.select(*columns, *place), table)
     raw_columns = [c for c, _ in FEED_COLUMNS[feed]]
     rejected = keyed.where(F.col("reason").isNotNull()).select(*raw_columns, "reason")
     return Built(kept, rejected, None, keyed)
@@ -255,11 +269,12 @@ class Warehouse:
     """The seven warehouse tables of one set of feeds, built lazily.
 
     Only what a query touches is built: monthly sales needs the vendor and
-    product dimensions and the sales fact, nothing else.
+    product dimensions and the sales fact, nothing else. ``vendor_corrections``
+    (vendor_number, vendor_name) override the names found on invoices.
     """
 
-    def __init__(self, feeds: Feeds):
-        self.feeds = feeds
+    def __init__(self, feeds: Feeds, vendor_corrections: DataFrame | None = None):
+        self.feeds, self.vendor_corrections = feeds, vendor_corrections
 
     def in_year(self, column: str, year: int) -> Column:
         """Year predicate for a fact date: its dates are parsed from text
@@ -276,11 +291,11 @@ class Warehouse:
 
     @cached_property
     def vendor(self) -> Built:
-        return build_dim_vendor(self.staged_invoices)
+        return build_dim_vendor(self.staged_invoices, self.vendor_corrections)
 
     @cached_property
     def purchase_order(self) -> Built:
-        return build_dim_purchase_order(self.staged_invoices)
+        return build_dim_purchase_order(self.staged_invoices, self.vendor_corrections)
 
     @cached_property
     def product(self) -> Built:

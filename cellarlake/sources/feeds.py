@@ -93,6 +93,13 @@ class Feeds:
     def read(cls, spark: SparkSession, feeds_dir: str) -> "Feeds":
         return cls(**{name: read_feed(spark, feeds_dir, name) for name in FEEDS})
 
+    def with_places(self, column: str) -> "Feeds":
+        """The same feeds with each row's place in its (Parquet) files as
+        ``column``: the file and the row's number there."""
+        place = F.struct(F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.row_index").alias("row"))
+        return Feeds(**{name: feed.select("*", place.alias(column)) for name, feed in self.items()})
+
     @classmethod
     def read_csv(cls, spark: SparkSession, folder: str) -> "Feeds":
         """The feeds delivered as six folders of CSV files."""
