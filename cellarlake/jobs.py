@@ -25,6 +25,7 @@ from .sources.feeds import Feeds, read_feed
 from .sources.tables import TableStore
 from .streaming import receipts as receipt_stream
 from .streaming import sales as sales_stream
+from .streaming import stock as stock_stream
 
 
 def _warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
@@ -476,6 +477,23 @@ def streaming_po_receipt_status_job(spark: SparkSession, feeds_dir: str) -> Data
     return receipt_stream.read_po_receipt_status(spark, f"{run}/status")
 
 
+def streaming_stock_levels_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Current stock per store and product from the sales and receipt streams,
+    once caught up."""
+    w, run = _warehouse(spark, feeds_dir), new_run_dir(spark, "stock-stream")
+    static = {"products": w.dim_product.select("brand", "product_id"),
+              "orders": w.dim_purchase_order.select("po_number"),
+              "opening": w.fact_inventory_begin.select("store", "product_id", "on_hand")}
+    for name, df in static.items():
+        df.write.parquet(f"{run}/{name}")
+    query = stock_stream.stock_levels(
+        spark, feeds_dir, "store_sales.parquet", "receipt_lines.parquet",
+        *[spark.read.parquet(f"{run}/{name}") for name in static], f"{run}/levels",
+        f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/levels")
+
+
 # --- vendor groups, sketches and demand ------------------------------------------------
 
 def vendor_alias_groups_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -42,6 +42,12 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_ID).parquet(path))
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the whole table at ``path``. For results that the stream's
+    state holds in full: a run that stopped while writing simply writes again."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
         output_mode: str = "append", available_now: bool = True,
         processing_time: str | None = None) -> StreamingQuery:

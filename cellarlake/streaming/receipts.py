@@ -11,19 +11,18 @@ from ..functions.dates import ISO_DATE_FORMAT, parse_date
 from ..functions.numbers import TOTAL
 from ..functions.text import clean_text
 from ..plans.warehouse import _date_sql
-from .common import file_stream, latest_per_key, run, write_batch_partition
+from .common import file_stream, replace_table, run
 
 
-def po_receipt_status(spark: SparkSession, source_dir: str, file_glob: str, log_path: str,
+def po_receipt_status(spark: SparkSession, source_dir: str, file_glob: str, table_path: str,
                       checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Lines, received units and dollars and the last receiving date per PO.
 
-    A stateful update-mode aggregation keyed by PO number; each micro-batch
-    upserts the POs it touched by appending their current status to
-    ``log_path`` under its batch id. Receipt lines carry no reliable event
-    time, so the state holds one small row per PO; a RocksDB state store
-    keeps that off the heap on large deployments.
+    A stateful aggregation keyed by PO number; after each micro-batch the table
+    at ``table_path`` is written anew from the state, one row per PO. Receipt
+    lines carry no reliable event time, so the state keeps every PO; a RocksDB
+    state store keeps that off the heap on large deployments.
     """
     stream = file_stream(spark, source_dir, file_glob, max_files_per_trigger)
     received = parse_date(clean_text("ReceivingDate"), ISO_DATE_FORMAT)
@@ -35,14 +34,14 @@ def po_receipt_status(spark: SparkSession, source_dir: str, file_glob: str, log_
                    F.max(received).alias("last_receiving_date")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, log_path, batch_id)
+        replace_table(batch, table_path)
 
-    return run(status, handle, checkpoint, output_mode="update", available_now=available_now)
+    return run(status, handle, checkpoint, output_mode="complete", available_now=available_now)
 
 
-def read_po_receipt_status(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current status per PO from the update log."""
-    return latest_per_key(spark, log_path, ["po_number"]).select(
+def read_po_receipt_status(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored status table."""
+    return spark.read.parquet(table_path).select(
         "po_number", "lines", "received_quantity", "received_dollars", "last_receiving_date")
 
 

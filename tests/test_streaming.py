@@ -13,6 +13,7 @@ from cellarlake import jobs
 from cellarlake.plans.warehouse import Warehouse
 from cellarlake.streaming import receipts as rs
 from cellarlake.streaming import sales as ss
+from cellarlake.streaming.stock import stock_levels
 
 from .compare import assert_same_rows
 from .conftest import duck, feeds_dir
@@ -111,6 +112,57 @@ def test_daily_totals_and_po_status_survive_restart(spark):
         assert_same_rows(read(spark, log).collect(), duck("sf0.001").sql(sql).fetchall())
 
 
+def plain_levels(w):
+    """Opening stock with every sale and receipt since, one after the other."""
+    levels = {}
+
+    def shelf(row):
+        return levels.setdefault((row.store, row.product_id), [0, None, None])
+    for row in w.fact_inventory_begin.collect():
+        shelf(row)[0] += row.on_hand
+    for rows, date, units, sign, place in (
+            (w.fact_sales, "sales_date", "sales_quantity", -1, 1),
+            (w.fact_purchases, "receiving_date", "quantity", 1, 2)):
+        for row in rows.collect():
+            day = row[date]
+            if day and day.year >= 2016:
+                its = shelf(row)
+                its[0] += sign * (row[units] or 0)
+                its[place] = max(day, its[place] or day)
+    return sorted((*key, *values) for key, values in levels.items())
+
+
+def test_stock_levels_whatever_arrives_first_and_after_a_restart(spark):
+    w = Warehouse.from_feeds_dir(spark, feeds_dir("sf0.001"))
+    run = tempfile.mkdtemp(prefix="cellarlake-levels-")
+    sales, receipts = (_split_feed(spark, "sf0.001", feed, 3)
+                       for feed in ("store_sales", "receipt_lines"))
+    for folder in ("sales", "receipts"):
+        os.makedirs(f"{run}/in/{folder}")
+
+    def catch_up():
+        stock_levels(spark, f"{run}/in", "sales/*.parquet", "receipts/*.parquet",
+                     w.dim_product, w.dim_purchase_order, w.fact_inventory_begin,
+                     f"{run}/levels", f"{run}/ckpt", max_files_per_trigger=1).awaitTermination()
+    _arrive(sales[::-1], f"{run}/in/sales", 0, 2)
+    _arrive(receipts, f"{run}/in/receipts", 2, 3)
+    catch_up()
+    _arrive(sales[::-1], f"{run}/in/sales", 2, 3)
+    _arrive(receipts, f"{run}/in/receipts", 0, 2)
+    catch_up()
+    _forget_last_commit(f"{run}/ckpt")
+    catch_up()
+    rows = spark.read.parquet(f"{run}/levels").collect()
+    assert len({r[:2] for r in rows}) == len(rows)  # one stored row per store and product
+    assert sorted(map(tuple, rows), key=lambda r: r[:2]) == plain_levels(w)
+
+
+def test_stock_levels_of_whole_feeds(spark):
+    got = jobs.streaming_stock_levels_job(spark, feeds_dir("odd")).collect()
+    want = plain_levels(Warehouse.from_feeds_dir(spark, feeds_dir("odd")))
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == want
+
+
 def test_stream_reads_a_feed_of_several_part_files(spark, tmp_path):
     feed = spark.read.parquet(f"{feeds_dir('sf0.001')}/receipt_lines.parquet")
     feed.repartition(3).write.parquet(f"{tmp_path}/receipt_lines.parquet")
