@@ -6,12 +6,15 @@ points shrink by the share of its text that stands in links. The best element
 holds the article; siblings that score well beside it belong to it, and so do
 headings, paragraphs and short sections round it that are not mostly links.
 Elements that never hold article text (menus, forms, adverts, reader comments)
-are left out before, by tag, role and the words of their class and id.
+are left out before, by tag, role and the words of their class and id. Some pages
+stand in one form or in an element named after its layout as a whole; these are
+told by what they hold. All steps take time in proportion to the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -31,11 +34,12 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre figcaption caption summary address hr".split())
 # Elements that a new one of the same group closes if they were left open.
 CLOSED_BY_NEXT = [set("p h1 h2 h3 h4 h5 h6".split()), {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}]
-# Elements whose text is never article text.
-HIDDEN = set("script style noscript template title nav header footer aside form button select "
-             "option textarea svg math iframe object canvas audio video dialog menu".split())
-HIDDEN_ROLES = set("navigation banner contentinfo complementary search dialog alert form "
-                   "menu menubar".split())
+# Elements whose text is never read, and parts of a page beside the article.
+NO_TEXT = set("script style noscript template title button select option textarea label svg math "
+              "iframe object canvas audio video".split())
+PAGE_PARTS = set("nav header footer aside dialog menu".split())
+PART_ROLES = set("navigation banner contentinfo complementary search dialog alert form "
+                 "menu menubar".split())
 # Words in a class or id that mark the same, if the name has no others than these
 # and LAYOUT_WORDS. With others it may come from a title ("related-work"), so
 # the element is then left out only if it is mostly links.
@@ -51,9 +55,14 @@ LAYOUT_WORDS = set(
     "link links list main media mobile module outer page panel placeholder post posts primary "
     "right row secondary section site slot small sticky template text thread top unit wide wp "
     "wrap wrapper".split())
+COMMENT_WORDS = set("comment comments commentlist disqus reply replies respond".split())
 # Elements that say themselves that they hold the article, and what it earns them.
 ARTICLE, ARTICLE_POINTS = {"article", "main"}, 25.0
 
+# What a tag says about its element: its text is none, beside the article, beside
+# it unless the element frames the whole page, or beside it if it is mostly links.
+NONE, BESIDE, FRAME, LINKS, TEXT = range(5)
+
 _WORD = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -61,13 +70,15 @@ _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 class Element:
     """An open or closed element that can hold blocks."""
 
-    __slots__ = ("tag", "parent", "hidden", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "kind", "holder", "points", "chars", "linked", "heads")
 
-    def __init__(self, tag: str, parent: "Element | None", hidden: bool = False):
+    def __init__(self, tag: str, parent: "Element | None", kind: int = TEXT):
         self.tag, self.parent = tag, parent
-        self.hidden = hidden or (parent is not None and parent.hidden)
+        self.kind = NONE if parent is not None and parent.kind == NONE else kind
+        # The element that its blocks count for.
+        self.holder = parent.holder if tag in BLOCKS or tag in PARTS else self
         self.points = ARTICLE_POINTS if tag in ARTICLE else 0.0
-        self.chars = self.linked = 0
+        self.chars = self.linked = self.heads = 0
 
     @property
     def score(self) -> float:
@@ -77,35 +88,39 @@ class Element:
     def mostly_links(self) -> bool:
         return 2 * self.linked > self.chars
 
-    def within(self, chosen: set["Element"]) -> bool:
-        at: Element | None = self
-        while at is not None and at not in chosen:
-            at = at.parent
-        return at is not None
+    def frames(self, page: "Element") -> bool:
+        """Whether it has all of the page's titles and nearly all of its text."""
+        return self.heads == page.heads and \
+            5 * (self.chars - self.linked) >= 4 * (page.chars - page.linked)
 
 
-def _marked_hidden(tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
-    """Whether the tag marks an element as no article text; None if only a part
-    of a name does."""
-    if tag in HIDDEN:
-        return True
+def _kind(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """What tag, role, class and id say about an element."""
+    if tag in NO_TEXT:
+        return NONE
+    if tag in PAGE_PARTS:
+        return BESIDE
     if tag in ("html", "body", "article", "main"):
-        return False
-    hidden: bool | None = False
+        return TEXT
+    kind = FRAME if tag == "form" else TEXT
     for name, value in attrs:
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name == "role" and value and value.lower() in HIDDEN_ROLES:
-            return True
+            return NONE
+        if name == "role" and value and value.lower() in PART_ROLES:
+            kind = min(kind, FRAME if value.lower() == "form" else BESIDE)
         # Ids of headings and paragraphs are made from their text.
         if value and (name == "class" or name == "id" and tag != "p" and tag not in HEADINGS):
             for label in value.split():
                 words = set(_WORD.findall(_CAMEL.sub(" ", label).lower()))
-                if not HIDDEN_WORDS.isdisjoint(words):
-                    if words <= HIDDEN_WORDS | LAYOUT_WORDS:
-                        return True
-                    hidden = None
-    return hidden
+                if HIDDEN_WORDS.isdisjoint(words):
+                    continue
+                if not words <= HIDDEN_WORDS | LAYOUT_WORDS:
+                    kind = min(kind, LINKS)
+                elif words.isdisjoint(LAYOUT_WORDS) or words & COMMENT_WORDS:
+                    kind = min(kind, BESIDE)
+                else:  # such as "right-sidebar" for a page that has one
+                    kind = min(kind, FRAME)
+    return kind
 
 
 class PageTree(HTMLParser):
@@ -115,7 +130,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("", None)
         self.open, self.blocks = [self.root], []
-        self.elements, self.doubtful = [self.root], set()
+        self.elements, self.open_tags = [self.root], Counter()
         self.parts: list[str] = []
         self.linked, self.links = 0, 0
 
@@ -131,21 +146,24 @@ class PageTree(HTMLParser):
             return
         if tag == "a":
             self.links = 1
-        hidden = _marked_hidden(tag, attrs)
-        if tag not in CONTAINERS and tag not in BLOCKS and hidden is not True:
+        kind = _kind(tag, attrs)
+        if tag not in CONTAINERS and tag not in BLOCKS and kind > FRAME:
             return
         self.end_block()
         self.links = 0
         for group in CLOSED_BY_NEXT:
             if tag in group and self.open[-1].tag in group:
-                self.open.pop()
+                self._close(len(self.open) - 1)
         if self.open[-1].tag == "p" and tag in CONTAINERS:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         if tag not in VOID:
-            self.open.append(Element(tag, self.open[-1], hidden is True))
+            self.open.append(Element(tag, self.open[-1], kind))
             self.elements.append(self.open[-1])
-            if hidden is None:
-                self.doubtful.add(self.open[-1])
+            self.open_tags[tag] += 1
+
+    def _close(self, depth: int) -> None:
+        self.open_tags.subtract(e.tag for e in self.open[depth:])
+        del self.open[depth:]
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -155,36 +173,50 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "a":
             self.links = 0
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 self.end_block()
-                del self.open[depth:]
+                self._close(depth)
                 return
             if self.open[depth].tag in ("article", "body", "td", "table") and tag in BLOCKS:
                 return
 
     def handle_data(self, data):
-        if not self.open[-1].hidden:
+        if self.open[-1].kind != NONE:
             self.parts.append(data)
             self.linked += len(data) * self.links
 
 
-def _measure(page: PageTree) -> None:
-    """Count the text and the linked text of every element."""
-    for element in page.elements:
-        element.chars = element.linked = 0
-    for text, element, linked in page.blocks:
-        at = element
-        while at is not None:
-            at.chars, at.linked = at.chars + len(text), at.linked + linked
-            at = at.parent
-
-
-def _holder(element: Element) -> Element:
-    """The element that a block counts for."""
-    while element.tag in BLOCKS or element.tag in PARTS:
-        element = element.parent
-    return element
+    def measure(self) -> None:
+        """Count the text, linked text and titles of every element. Elements stand
+        behind those that hold them, so each passes on a finished sum."""
+        for element in self.elements:
+            element.chars = element.linked = 0
+            element.heads = int(element.tag in ("article", "main", "h1", "h2"))
+        for text, element, linked in self.blocks:
+            element.chars += len(text)
+            element.linked += linked
+        for element in reversed(self.elements[1:]):
+            held_by = element.parent
+            held_by.chars += element.chars
+            held_by.linked += element.linked
+            held_by.heads += element.heads if element.chars else 0
+
+    def inside(self, chosen: set[Element]) -> set[Element]:
+        """The chosen elements and all that they hold."""
+        found = set()
+        for element in self.elements:
+            if element in chosen or element.parent in found:
+                found.add(element)
+        return found
+
+    def leave_out(self, elements: set[Element]) -> None:
+        if elements:
+            gone = self.inside(elements)
+            self.blocks = [b for b in self.blocks if b[1] not in gone]
+            self.measure()
 
 
 def _surroundings(best: Element) -> Element | None:
@@ -198,20 +230,21 @@ def _surroundings(best: Element) -> Element | None:
     return at or best.parent
 
 
-def _belongs(element: Element, around: Element, whole: bool) -> bool:
-    """Whether a block outside the best element is text of the article ``around``
-    it. Link lists and further articles are not; other sections are if
-    ``around`` is a ``whole`` article."""
-    if element.mostly_links and element.tag not in HEADINGS:
-        return False
-    if not whole and _holder(element) is not around:
-        return False
-    at: Element | None = element if element.tag not in HEADINGS else element.parent
-    while at is not None and at is not around:
-        if at.mostly_links or at.tag == "article":
-            return False
-        at = at.parent
-    return at is around
+def _belonging(page: PageTree, around: Element, whole: bool) -> set[Element]:
+    """The elements outside the best one whose blocks are text of the article
+    ``around`` it. Link lists and further articles are not, and headings only if
+    what holds them is; other sections are if ``around`` is a ``whole`` article."""
+    open_to, found = {around}, set()
+    for element in page.elements:
+        within = element is around or element.parent in open_to
+        if within and element is not around and not element.mostly_links \
+                and element.tag != "article":
+            open_to.add(element)
+        if element in open_to or within and element.tag in HEADINGS:
+            if (whole or element.holder is around) and (
+                    element.tag in HEADINGS or not element.mostly_links):
+                found.add(element)
+    return found
 
 
 def main_text(html: str) -> str:
@@ -220,15 +253,15 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    _measure(page)
-    if link_lists := {e for e in page.doubtful if e.mostly_links}:
-        page.blocks = [b for b in page.blocks if not b[1].within(link_lists)]
-        _measure(page)
+    page.measure()
+    page.leave_out({e for e in page.elements if e.kind == BESIDE})
+    page.leave_out({e for e in page.elements if e.kind == FRAME and not e.frames(page.root)})
+    page.leave_out({e for e in page.elements if e.kind == LINKS and e.mostly_links})
     headed = set()
     for text, element, linked in page.blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         points *= 1 - linked / len(text)
-        holder = _holder(element)
+        holder = element.holder
         holder.points += points
         if holder.parent is not None:
             holder.parent.points += points / 2
@@ -241,13 +274,15 @@ def main_text(html: str) -> str:
         return ""
     enough = max(best.score / 5, 2)
     chosen = {best} | {e for e in page.elements if e.parent is best.parent is not None
-                       and not e.hidden and e.score >= enough}
+                       and e.score >= enough}
     around = _surroundings(best)
     # An element with a heading of its own is one article, unless it is the page.
     whole = around is not None and (around.tag in ARTICLE or (
         around in headed and around.tag not in ("", "html", "body")))
-    return "\n".join(t for t, element, _ in page.blocks if element.within(chosen)
-                     or around is not None and _belongs(element, around, whole))
+    kept = page.inside(chosen)
+    if around is not None:
+        kept |= _belonging(page, around, whole)
+    return "\n".join(text for text, element, _ in page.blocks if element in kept)
 
 
 def with_main_text(df: DataFrame, html: str = "html") -> DataFrame:

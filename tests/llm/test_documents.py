@@ -1,6 +1,7 @@
 """Page text, quality, toxicity and near copies on made-up rows."""
 
 import random
+import time
 
 import pytest
 import xxhash
@@ -54,6 +55,25 @@ def test_page_text_keeps_sections_named_after_their_titles():
             "Lives alone, with a cat."]
 
 
+def test_page_text_inside_a_frame_round_the_page():
+    part = "Some words, of an article, that goes on. " * 4
+    page = f"<h1>Title</h1><p>{part}</p><p>{part}</p><div class=sidebar><p>Side, bar.</p></div>"
+    want = ["Title", part.strip(), part.strip()]
+    for tag in ("form", 'div class="container right-sidebar"', 'div class="header-fixed"'):
+        html = f"<body><{tag}><input><label>Find</label>{page}<button>Go</button></{tag.split()[0]}>"
+        assert main_text(html).split("\n") == want
+    # A form beside the article is none, however long.
+    aside = f"<form><p>{part * 30}</p></form>"
+    assert main_text(f"<body><div>{page}</div>{aside}").split("\n") == want
+
+
+def test_page_text_of_deeply_nested_elements_takes_time_in_proportion():
+    html = "<div>" * 100_000 + "<p>One, two, three.</p><b>x</b>" * 1000
+    started = time.process_time()
+    assert main_text(html).count("One, two, three.") == 1000
+    assert time.process_time() - started < 20
+
+
 def test_counts_of_the_quality_rules():
     run = "a b c d e f g h"
     text = f"{run}\n#1\n{run}\n\n{run} é"
