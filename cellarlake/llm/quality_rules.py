@@ -10,6 +10,7 @@ in content.
 from __future__ import annotations
 
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from .text_features import binned, sample_ids, structure, training_rows
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 BINS, STATISTICS = 8, 9
+# Lines of a training text that the field is fitted on at a time.
+PIECE_LINES = 200
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -57,6 +60,16 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows, np.int16).reshape(-1, STATISTICS), np.array(sizes, np.int32)
 
 
+def _marked_lines(text: str) -> np.ndarray:
+    """The features of each line that has a word, a hash of the line, and that of
+    the text's longest line, which its copies share."""
+    features, sizes = line_features(text)
+    marks = [crc32(b" ".join(words)) for line in text.split("\n") if (words := utf8_words(line))]
+    marks = np.array(marks, np.uint32).view(np.int32)
+    longest = marks[sizes.argmax()] if len(marks) else 0
+    return np.column_stack([features, marks, np.full(len(marks), longest)])
+
+
 class LineField:
     """Linear-chain conditional random field with two labels: boilerplate (0)
     and content (1)."""
@@ -65,16 +78,19 @@ class LineField:
         self.state = np.zeros((STATISTICS * BINS, 2))
         self.step = np.zeros((2, 2))
 
-    def fit(self, texts: list[np.ndarray], labels: list[int], rounds: int = 60,
+    def fit(self, texts: list[np.ndarray], labels: list[np.ndarray], rounds: int = 60,
             rate: float = 0.3, decay: float = 1e-3) -> "LineField":
-        """Maximise the likelihood of texts whose lines all have one label.
-        All texts advance together, one line at a time."""
-        order = np.argsort([-len(t) for t in texts], kind="stable")
-        texts, gold = [texts[i] for i in order], np.array(labels)[order]
+        """Maximise the likelihood of the labels of each text's lines. Texts are
+        cut into pieces of bounded length, which advance together by one line."""
+        pieces = [(t[i:i + PIECE_LINES], y[i:i + PIECE_LINES]) for t, y in zip(texts, labels)
+                  for i in range(0, len(t), PIECE_LINES)]
+        pieces.sort(key=lambda p: -len(p[0]))
+        texts = [t for t, _ in pieces]
         lengths = np.array([len(t) for t in texts])
         alive = [int((lengths > t).sum()) for t in range(lengths[0])]
         weight = np.full(len(texts), 1 / lengths.sum())
         lines = [np.stack([texts[i][t] for i in range(n)]) for t, n in enumerate(alive)]
+        gold = [np.array([pieces[i][1][t] for i in range(n)]) for t, n in enumerate(alive)]
         seen_state, seen_step = np.full(self.state.shape, 1e-8), np.full((2, 2), 1e-8)
         for _ in range(rounds):
             local = [self.state[x].sum(1) for x in lines]
@@ -91,7 +107,7 @@ class LineField:
                 ends = lengths[:n] == t + 1
                 total[:n][ends] = np.logaddexp.reduce(forward[t][ends], axis=1)
                 chance = np.exp(forward[t] + back[:n] - total[:n, None])
-                chance[np.arange(n), gold[:n]] -= 1
+                chance[np.arange(n), gold[t]] -= 1
                 chance *= weight[:n, None]
                 for k in range(2):
                     grad_state[:, k] += np.bincount(
@@ -100,7 +116,7 @@ class LineField:
                     pair = (forward[t - 1][:n, :, None] + self.step[None]
                             + (local[t] + back[:n])[:, None, :] - total[:n, None, None])
                     both = np.exp(pair)
-                    both[np.arange(n), gold[:n], gold[:n]] -= 1
+                    both[np.arange(n), gold[t - 1][:n], gold[t]] -= 1
                     grad_step += (both * weight[:n, None, None]).sum(0)
                     back[:n] = np.logaddexp.reduce(
                         self.step[None] + (local[t] + back[:n])[:, None, :], axis=2)
@@ -126,22 +142,31 @@ class LineField:
 
 
 def train_line_field(documents: DataFrame, labels: DataFrame, where: Column | None = None,
-                     label: str = "quality", rows: int = 2000) -> LineField | None:
-    """Fit the field on at most ``rows`` labelled documents that meet
-    ``where``: lines of good documents count as content, those of bad ones as
-    boilerplate. Without labels of both kinds there is none."""
+                     label: str = "quality", rows: int = 2000, common: int = 5) -> LineField | None:
+    """Fit the field on at most ``rows`` labelled documents that meet ``where``.
+
+    Lines of bad documents are boilerplate, and so are lines of good ones that
+    stand in ``common`` or more of them that are no copies of one another; other
+    lines of good documents are content. Without labels of both kinds there is no
+    field.
+    """
     @F.pandas_udf("array<int>")
     def extract(texts):
         import pandas as pd
-        return pd.Series([line_features(t or "")[0].ravel() for t in texts])
+        return pd.Series([_marked_lines(t or "").ravel() for t in texts])
 
     ids = sample_ids(labels, label, rows, F.lit(True) if where is None else where)
     sample = training_rows(documents, ids, extract)
     sample = sample[sample["x"].map(len) > 0] if len(sample) else sample
     if len(sample) == 0 or sample["label"].nunique() < 2:
         return None
-    texts = [np.asarray(x, np.int16).reshape(-1, STATISTICS) for x in sample["x"]]
-    return LineField().fit(texts, sample["label"].tolist())
+    marked = [np.asarray(x, np.int32).reshape(-1, STATISTICS + 2) for x in sample["x"]]
+    places = np.unique(np.concatenate([m[:, STATISTICS:] for m in marked]), axis=0)
+    lines, found = np.unique(places[:, 0], return_counts=True)
+    frequent = lines[found >= common]
+    return LineField().fit(
+        [m[:, :STATISTICS] for m in marked],
+        [good * ~np.isin(m[:, STATISTICS], frequent) for good, m in zip(sample["label"], marked)])
 
 
 def with_quality_rules(df: DataFrame, field: LineField | None, text: str = "text",

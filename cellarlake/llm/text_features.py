@@ -73,10 +73,12 @@ def sample_ids(labels: DataFrame, label: str, rows: int, where: Column) -> DataF
 
 def training_rows(documents: DataFrame, ids: DataFrame, features) -> pd.DataFrame:
     """``features(text)`` and the label of the documents in ``ids``, at the
-    driver. ``ids`` is a sample of bounded length, so it is broadcast."""
+    driver, in an order that does not depend on how the rows were stored. ``ids``
+    is a sample of bounded length, so it is broadcast."""
     texts = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-    rows = texts.select("label", features(F.col("text")).alias("x")).toPandas()
-    return rows.sort_values("label", kind="stable", ignore_index=True) if len(rows) else rows
+    rows = texts.select("label", F.xxhash64("doc_id", "text").alias("place"),
+                        features(F.col("text")).alias("x")).toPandas()
+    return rows.sort_values(["label", "place"], ignore_index=True)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

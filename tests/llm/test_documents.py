@@ -1,8 +1,10 @@
 """Page text, quality, toxicity and near copies on made-up rows."""
 
+import itertools
 import random
 import time
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -120,6 +122,53 @@ def test_rules_learn_from_documents_that_were_filtered_out(spark, labelled, tmp_
     assert kept.where("quality = 1").count() > 280 and kept.where("quality = 0").count() < 3
 
 
+def test_scores_do_not_depend_on_how_rows_are_stored(labelled):
+    """Learnt from the same rows in another order, all verdicts are the same."""
+    moved = labelled.repartition(7, "text")
+    for score in (quality_rules.document_quality_rules, quality_classifier.document_quality,
+                  toxicity.document_toxicity):
+        assert sorted(score(labelled, labelled).collect()) == sorted(score(moved, moved).collect())
+
+
+def test_a_junk_tail_is_told_from_the_text_before_it(spark):
+    # Made-up prose above the same notices, and pages of symbols.
+    rng, tail = random.Random(8), ["[x] ACCEPT * ALL", "(c) 2016 | LEGAL | TERMS #1", "^ TOP ^"]
+
+    def prose():
+        return [" ".join(rng.choice(["some", "plain", "words", "here", "again"]) + rng.choice("abc")
+                         for _ in range(12)) + "." for _ in range(6)]
+    rows = [(i, "\n".join(prose() + tail if i % 3 else ["*** ### " * 12] * 3), int(i % 3 > 0))
+            for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    field = quality_rules.train_line_field(docs, docs)
+    share = quality_rules.with_quality_rules(docs.where("quality = 1"), field).select(
+        F.min("content_share"), F.max("content_share"), F.min(F.col("kept").cast("int"))).first()
+    assert 0.7 < share[0] <= share[1] < 1 and share[2] == 1
+
+
+def test_best_line_labels_equal_trying_all():
+    rng = np.random.default_rng(3)
+    field = quality_rules.LineField()
+    field.state, field.step = rng.normal(size=field.state.shape), rng.normal(size=(2, 2)) * 3
+    for n in range(1, 9):
+        lines = rng.integers(0, len(field.state), (n, quality_rules.STATISTICS))
+        local = field.state[lines].sum(1)
+
+        def total(labels):
+            return sum(local[i, y] for i, y in enumerate(labels)) + sum(
+                field.step[a, b] for a, b in zip(labels, labels[1:]))
+        best = max(itertools.product([0, 1], repeat=n), key=total)
+        assert field.content(lines).astype(int).tolist() == list(best)
+
+
+def test_very_long_texts_are_learnt_from_in_seconds():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 72, (n, quality_rules.STATISTICS)) for n in (1_000_000, 50, 3)]
+    started = time.process_time()
+    quality_rules.LineField().fit(texts, [np.arange(len(t)) % 2 for t in texts], rounds=2)
+    assert time.process_time() - started < 60
+
+
 def test_odd_texts_have_scores_without_labels(odd, labelled):
     none = labelled.limit(0)
     assert odd.count() == quality_classifier.document_quality(odd, none).where("score = 0.5").count()
