@@ -32,6 +32,11 @@ def _warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     return Warehouse.from_feeds_dir(spark, feeds_dir)
 
 
+def _by_keys(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """The warehouse for questions whose answers show no ids."""
+    return Warehouse.from_feeds_dir(spark, feeds_dir, numbered=False)
+
+
 def _stored(spark: SparkSession, feeds_dir: str, table: str) -> DataFrame:
     """Write one warehouse table and the rows it rejects; return the table."""
     built, run = _warehouse(spark, feeds_dir).built(table), new_run_dir(spark, table)
@@ -120,83 +125,88 @@ def vendor_corrections_job(spark: SparkSession, feeds_dir: str,
 # --- business questions ---------------------------------------------------------
 
 def monthly_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.monthly_sales(_warehouse(spark, feeds_dir))
+    return kpis.monthly_sales(_by_keys(spark, feeds_dir))
 
 
 def monthly_purchases_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.monthly_purchases(_warehouse(spark, feeds_dir))
+    return kpis.monthly_purchases(_by_keys(spark, feeds_dir))
 
 
 def monthly_sales_vs_purchases_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.monthly_sales_vs_purchases(_warehouse(spark, feeds_dir))
+    return kpis.monthly_sales_vs_purchases(_by_keys(spark, feeds_dir))
 
 
 def monthly_chart_series_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.monthly_chart_series(_warehouse(spark, feeds_dir))
+    return kpis.monthly_chart_series(_by_keys(spark, feeds_dir))
 
 
 def top_products_by_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.top_products_by_sales(_warehouse(spark, feeds_dir))
+    w = _by_keys(spark, feeds_dir)
+    return w.with_ids(kpis.top_products_by_sales(w), "dim_product").orderBy("rank")
 
 
 def top_products_by_purchases_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.top_products_by_purchases(_warehouse(spark, feeds_dir))
+    w = _by_keys(spark, feeds_dir)
+    return w.with_ids(kpis.top_products_by_purchases(w), "dim_product").orderBy("rank")
 
 
 def top_products_by_quantity_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.top_products_by_quantity(_warehouse(spark, feeds_dir))
+    w = _by_keys(spark, feeds_dir)
+    return w.with_ids(kpis.top_products_by_quantity(w), "dim_product").orderBy("rank")
 
 
 def cost_of_goods_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.cost_of_goods(_warehouse(spark, feeds_dir))
+    return kpis.cost_of_goods(_by_keys(spark, feeds_dir))
 
 
 def average_inventory_value_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.average_inventory_value(_warehouse(spark, feeds_dir))
+    return kpis.average_inventory_value(_by_keys(spark, feeds_dir))
 
 
 def inventory_turnover_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.inventory_turnover(_warehouse(spark, feeds_dir))
+    return kpis.inventory_turnover(_by_keys(spark, feeds_dir))
 
 
 def days_of_inventory_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.days_of_inventory(_warehouse(spark, feeds_dir))
+    return kpis.days_of_inventory(_by_keys(spark, feeds_dir))
 
 
 def obsolescence_rate_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.obsolescence_rate(_warehouse(spark, feeds_dir))
+    return kpis.obsolescence_rate(_by_keys(spark, feeds_dir))
 
 
 def lead_time_top_sellers_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.lead_time_top_sellers(_warehouse(spark, feeds_dir))
+    w = _by_keys(spark, feeds_dir)
+    return w.with_ids(kpis.lead_time_top_sellers(w), "dim_product").orderBy("product_id")
 
 
 def ending_inventory_value_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.ending_inventory_value(_warehouse(spark, feeds_dir))
+    return kpis.ending_inventory_value(_by_keys(spark, feeds_dir))
 
 
 def average_stock_line_value_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.average_stock_line_value(_warehouse(spark, feeds_dir))
+    return kpis.average_stock_line_value(_by_keys(spark, feeds_dir))
 
 
 def product_turnover_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.product_turnover(_warehouse(spark, feeds_dir))
+    return kpis.product_turnover(_by_keys(spark, feeds_dir))
 
 
 def inventory_value_change_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.inventory_value_change(_warehouse(spark, feeds_dir))
+    return kpis.inventory_value_change(_by_keys(spark, feeds_dir))
 
 
 def ending_inventory_units_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.ending_inventory_units(_warehouse(spark, feeds_dir))
+    return kpis.ending_inventory_units(_by_keys(spark, feeds_dir))
 
 
 def vendor_credit_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.vendor_credit(_warehouse(spark, feeds_dir))
+    w = _by_keys(spark, feeds_dir)
+    return w.with_ids(kpis.vendor_credit(w), "dim_vendor").orderBy("vendor_id")
 
 
 def inventory_kpi_summary_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return kpis.inventory_kpi_summary(_warehouse(spark, feeds_dir))
+    return kpis.inventory_kpi_summary(_by_keys(spark, feeds_dir))
 
 
 # --- profiling and data quality ---------------------------------------------------

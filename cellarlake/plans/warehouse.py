@@ -23,13 +23,17 @@ from ..functions.dates import in_year, year_is
 from ..functions.numbers import MONEY, TOTAL, is_plain_number
 from ..functions.text import blank_to_null, clean_text, strip_text
 from ..operators.ordering import with_dense_ids
-from ..schemas import DIMENSIONS, FACTS, FEED_COLUMNS, LOAD_ORDER, WAREHOUSE_SCHEMAS
+from ..schemas import (DIMENSIONS, FACTS, FEED_COLUMNS, LOAD_ORDER, TABLE_SPECS,
+                       WAREHOUSE_SCHEMAS)
 from ..sources.feeds import Feeds, stage_feed
 
 UNKNOWN_PRODUCT, UNKNOWN_PO, NO_VENDOR = "unknown_product", "unknown_po", "no_vendor"
 NULL_SIZE, BAD_VOLUME, KEPT = "null_size", "bad_volume", "kept"
 
 
+# What identifies a dimension row from one build to the next.
+NATURAL_KEYS = {"dim_vendor": "vendor_number", "dim_product": "brand",
+                "dim_purchase_order": "po_number"}
 # Place of a row in its feed's files, carried into the facts if the feed has it.
 FEED_ROW = "feed_row"
 
@@ -96,20 +100,31 @@ def canonical_vendor_names(invoices: DataFrame, price_list: DataFrame) -> DataFr
                     F.coalesce("canonical_name", "name_seen").alias("canonical_name")))
 
 
+def _with_ids(rows: DataFrame, natural: str, id_col: str,
+              numbered: bool) -> tuple[DataFrame, int | None]:
+    """Rows with their surrogate ids, dense in order of the natural key, and their
+    number; or with the natural key itself as id, which takes no job."""
+    if numbered:
+        return with_dense_ids(rows, [natural], id_col)
+    return rows.withColumn(id_col, F.col(natural)), None
+
+
 # --- dimensions -------------------------------------------------------------
 
-def build_dim_vendor(invoices: DataFrame, corrections: DataFrame | None = None) -> Built:
+def build_dim_vendor(invoices: DataFrame, corrections: DataFrame | None = None,
+                     numbered: bool = True) -> Built:
     """One row per vendor number on the invoices, with its canonical name
     (null when every name it carries is blank)."""
     numbers = invoices.where(F.col("VendorNumber").isNotNull()) \
         .select(F.col("VendorNumber").alias("vendor_number")).distinct()
     vendors = numbers.join(invoice_vendor_names(invoices, corrections), "vendor_number", "left").select(
         "vendor_number", F.col("canonical_name").alias("vendor_name"))
-    numbered, rows = with_dense_ids(vendors, ["vendor_number"], "vendor_id")
-    return Built(_conform(numbered, "dim_vendor"), None, rows)
+    vendors, rows = _with_ids(vendors, "vendor_number", "vendor_id", numbered)
+    return Built(_conform(vendors, "dim_vendor"), None, rows)
 
 
-def build_dim_purchase_order(invoices: DataFrame, corrections: DataFrame | None = None) -> Built:
+def build_dim_purchase_order(invoices: DataFrame, corrections: DataFrame | None = None,
+                             numbered: bool = True) -> Built:
     """One row per invoiced PO with parsed dates, billed totals and vendor.
 
     Re-sent copies of a PO collapse into one row; the approval code is not
@@ -125,8 +140,8 @@ def build_dim_purchase_order(invoices: DataFrame, corrections: DataFrame | None
         F.col("po.Freight").alias("freight"), F.col("po.VendorNumber").alias("vendor_number"))
     named = orders.join(invoice_vendor_names(invoices, corrections), "vendor_number", "left") \
         .withColumnRenamed("canonical_name", "vendor_name")
-    numbered, rows = with_dense_ids(named, ["po_number"], "po_id")
-    return Built(_conform(numbered, "dim_purchase_order"), None, rows)
+    named, rows = _with_ids(named, "po_number", "po_id", numbered)
+    return Built(_conform(named, "dim_purchase_order"), None, rows)
 
 
 def _with_price_status(price_list: DataFrame) -> DataFrame:
@@ -152,7 +167,7 @@ def clean_price_list(price_list: DataFrame) -> DataFrame:
         F.col("__volume_ml").alias("volume_ml"))
 
 
-def build_dim_product(price_list: DataFrame, dim_vendor: Built) -> Built:
+def build_dim_product(price_list: DataFrame, dim_vendor: Built, numbered: bool = True) -> Built:
     """Kept price-list products whose vendor invoices, with vendor and dense
     product ids. Products rejected by cleaning or for an uninvoiced vendor
     are returned with their reason."""
@@ -170,8 +185,8 @@ def build_dim_product(price_list: DataFrame, dim_vendor: Built) -> Built:
         F.col("PurchasePrice").alias("purchase_price"), "vendor_id")
     rejected = keyed.where(F.col("reason").isNotNull()).select(
         F.col("Brand").alias("brand"), "reason")
-    numbered, rows = with_dense_ids(products, ["brand"], "product_id")
-    return Built(_conform(numbered, "dim_product"), rejected, rows)
+    products, rows = _with_ids(products, "brand", "product_id", numbered)
+    return Built(_conform(products, "dim_product"), rejected, rows)
 
 
 # --- facts ------------------------------------------------------------------
@@ -270,11 +285,15 @@ class Warehouse:
 
     Only what a query touches is built: monthly sales needs the vendor and
     product dimensions and the sales fact, nothing else. ``vendor_corrections``
-    (vendor_number, vendor_name) override the names found on invoices.
+    (vendor_number, vendor_name) override the names found on invoices. Questions
+    that show no ids can do without numbering: the natural keys then serve as ids,
+    in the same order, and nothing runs before the question itself.
     """
 
-    def __init__(self, feeds: Feeds, vendor_corrections: DataFrame | None = None):
+    def __init__(self, feeds: Feeds, vendor_corrections: DataFrame | None = None,
+                 numbered: bool = True):
         self.feeds, self.vendor_corrections = feeds, vendor_corrections
+        self.numbered = numbered
 
     def in_year(self, column: str, year: int) -> Column:
         """Year predicate for a fact date: its dates are parsed from text
@@ -282,8 +301,17 @@ class Warehouse:
         return year_is(column, year)
 
     @classmethod
-    def from_feeds_dir(cls, spark: SparkSession, feeds_dir: str) -> "Warehouse":
-        return cls(Feeds.read(spark, feeds_dir))
+    def from_feeds_dir(cls, spark: SparkSession, feeds_dir: str,
+                       numbered: bool = True) -> "Warehouse":
+        return cls(Feeds.read(spark, feeds_dir), numbered=numbered)
+
+    def with_ids(self, answer: DataFrame, table: str) -> DataFrame:
+        """An answer over natural keys with the ids of dimension ``table`` in their
+        place. Only the keys are numbered."""
+        id_col, natural = TABLE_SPECS[table].primary_key, NATURAL_KEYS[table]
+        keys, _ = with_dense_ids(self.built(table).table.select(natural), [natural], "__id")
+        return answer.join(keys, F.col(id_col) == F.col(natural)) \
+            .withColumn(id_col, F.col("__id")).select(answer.columns)
 
     @cached_property
     def staged_invoices(self) -> DataFrame:
@@ -291,15 +319,17 @@ class Warehouse:
 
     @cached_property
     def vendor(self) -> Built:
-        return build_dim_vendor(self.staged_invoices, self.vendor_corrections)
+        return build_dim_vendor(self.staged_invoices, self.vendor_corrections, self.numbered)
 
     @cached_property
     def purchase_order(self) -> Built:
-        return build_dim_purchase_order(self.staged_invoices, self.vendor_corrections)
+        return build_dim_purchase_order(self.staged_invoices, self.vendor_corrections,
+                                        self.numbered)
 
     @cached_property
     def product(self) -> Built:
-        return build_dim_product(self.feeds.staged("price_list", blank_to_null), self.vendor)
+        return build_dim_product(self.feeds.staged("price_list", blank_to_null), self.vendor,
+                                 self.numbered)
 
     @cached_property
     def sales(self) -> Built:
