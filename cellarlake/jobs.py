@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from .functions.text import blank_to_null
 from .plans import (analytics, answers, demand, kpis, load_rules, loading, prices, quality,
-                    sketches, stock, vendors)
+                    sketches, stock, stock_history, stock_targets, vendors)
 from .plans.synthetic import synthetic_sales
 from .plans.warehouse import (FEED_ROW, Warehouse, canonical_vendor_names, clean_price_list,
                               invoice_vendor_names, write_warehouse, written_totals)
 from .session import new_run_dir
 from .sources.feeds import Feeds, read_feed
 from .sources.tables import TableStore
+from .streaming import corrections
 from .streaming import receipts as receipt_stream
 from .streaming import sales as sales_stream
 from .streaming import stock as stock_stream
@@ -373,6 +374,24 @@ def price_change_impact_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
                                       read_feed(spark, feeds_dir, "price_changes"))
 
 
+def stockout_periods_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stock_history.stockout_periods(_warehouse(spark, feeds_dir),
+                                          read_feed(spark, feeds_dir, "stock_counts"))
+
+
+def monthly_stock_turnover_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stock_history.monthly_stock_turnover(_by_keys(spark, feeds_dir),
+                                                read_feed(spark, feeds_dir, "stock_counts"))
+
+
+def weekly_store_seasonality_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stock_targets.weekly_store_seasonality(_by_keys(spark, feeds_dir))
+
+
+def stock_level_simulation_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return stock_targets.stock_level_simulation(_warehouse(spark, feeds_dir))
+
+
 # --- validation, loading and exports ------------------------------------------------
 
 def validate_tables_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -504,6 +523,21 @@ def streaming_stock_levels_job(spark: SparkSession, feeds_dir: str) -> DataFrame
     return spark.read.parquet(f"{run}/levels")
 
 
+def streaming_receipt_corrections_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The purchases that the stream of receipt messages leaves, once caught up."""
+    w, run = _warehouse(spark, feeds_dir), new_run_dir(spark, "receipt-stream")
+    static = {"products": w.dim_product.select("brand", "product_id"),
+              "orders": w.dim_purchase_order.select("po_number", "po_id")}
+    for name, df in static.items():
+        df.write.parquet(f"{run}/{name}")
+    query = corrections.receipt_corrections(
+        spark, feeds_dir, "receipt_log.parquet",
+        *[spark.read.parquet(f"{run}/{name}") for name in static], f"{run}/lines",
+        f"{run}/checkpoint")
+    query.awaitTermination()
+    return corrections.read_corrected_receipts(spark, f"{run}/lines")
+
+
 # --- vendor groups, sketches and demand ------------------------------------------------
 
 def vendor_alias_groups_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 
 from cellarlake import jobs
 from cellarlake.plans.warehouse import Warehouse
+from cellarlake.streaming import corrections
 from cellarlake.streaming import receipts as rs
 from cellarlake.streaming import sales as ss
 from cellarlake.streaming.stock import stock_levels
@@ -169,3 +171,62 @@ def test_stream_reads_a_feed_of_several_part_files(spark, tmp_path):
     parts = jobs.streaming_po_receipt_status_job(spark, str(tmp_path)).collect()
     whole = jobs.streaming_po_receipt_status_job(spark, feeds_dir("sf0.001")).collect()
     assert sorted(map(tuple, parts)) == sorted(map(tuple, whole)) and parts
+
+
+def plain_corrections(spark, w, data_set):
+    """(loaded lines, rejected lines with their reason), by a loop over the messages."""
+    product = {r.brand: r.product_id for r in w.dim_product.collect()}
+    order = {r.po_number: r.po_id for r in w.dim_purchase_order.collect()}
+    latest = {}
+    for r in spark.read.parquet(f"{feeds_dir(data_set)}/receipt_log.parquet").collect():
+        old = latest.get(r.LineId)
+        if old is None or (r.Revision, r.MessageId) > (old.Revision, old.MessageId):
+            latest[r.LineId] = r
+    loaded, rejected = {}, {}
+    for line, r in latest.items():
+        if r.Action == "void":
+            continue
+        if r.Brand not in product or r.PONumber not in order:
+            rejected[line] = "unknown_po" if r.Brand in product else "unknown_product"
+        else:
+            loaded[line] = (r.Revision, r.InventoryId.strip(), r.Store, r.ReceivingDate, r.Quantity,
+                            r.Dollars, order[r.PONumber], product[r.Brand])
+    return loaded, rejected
+
+
+def as_plain(lines):
+    rows = lines.collect()
+    found = {r.line_id: (r.revision, r.inventory_id, r.store, r.receiving_date and
+                         r.receiving_date.isoformat(), *r[5:]) for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def test_corrections_whatever_arrives_first_and_after_a_restart(spark):
+    w = Warehouse.from_feeds_dir(spark, feeds_dir("odd"))
+    run = tempfile.mkdtemp(prefix="cellarlake-corrections-")
+    parts = _split_feed(spark, "odd", "receipt_log", 4)[::-1]
+    os.makedirs(f"{run}/in")
+
+    def catch_up():
+        corrections.receipt_corrections(
+            spark, f"{run}/in", "*.parquet", w.dim_product, w.dim_purchase_order, f"{run}/lines",
+            f"{run}/ckpt", lines_per_part=500, max_files_per_trigger=1).awaitTermination()
+    _arrive(parts, f"{run}/in", 0, 3)
+    catch_up()
+    _forget_last_commit(f"{run}/ckpt")
+    _arrive(parts, f"{run}/in", 3, 4)
+    catch_up()
+    shutil.copy(parts[0], f"{run}/in/sent-again.parquet")
+    catch_up()
+    loaded, rejected = plain_corrections(spark, w, "odd")
+    assert as_plain(corrections.read_corrected_receipts(spark, f"{run}/lines")) == loaded
+    got = corrections.read_rejected_receipts(spark, f"{run}/lines").collect()
+    assert sorted((r.line_id, r.reason) for r in got) == sorted(rejected.items())
+    assert loaded and rejected
+
+
+def test_corrections_of_a_whole_log(spark):
+    got = jobs.streaming_receipt_corrections_job(spark, feeds_dir("sf0.001"))
+    w = Warehouse.from_feeds_dir(spark, feeds_dir("sf0.001"))
+    assert as_plain(got) == plain_corrections(spark, w, "sf0.001")[0]
