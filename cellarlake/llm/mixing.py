@@ -163,9 +163,9 @@ def plan_mixture(rows: DataFrame, weights: tuple[int, ...] = (5, 2, 1), amount:
 
 def _blocked(df: DataFrame, doc_id: str, source: str, text: str) -> DataFrame:
     """``df`` with its source and block under names of their own."""
-    key = F.coalesce(F.col(doc_id).cast("bigint"), F.xxhash64(text))
-    return df.withColumns({"__source": F.col(source), "__block": F.pmod(
-        F.xxhash64(key), F.lit(BLOCKS)).cast("int")})
+    key = F.when(F.col(doc_id).isNotNull(), F.xxhash64(doc_id)).otherwise(F.xxhash64(F.xxhash64(text)))
+    return df.withColumns({"__source": F.col(source),
+                           "__block": F.pmod(key, F.lit(BLOCKS)).cast("int")})
 
 
 def _planned(df: DataFrame, text: str, *kept: str) -> tuple[DataFrame, DataFrame]:

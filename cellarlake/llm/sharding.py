@@ -81,7 +81,7 @@ def assign_shards(df: DataFrame, shards: int = 8, doc_id: str = "doc_id", text:
     rows = df.select(F.col(doc_id).alias("doc_id"),
                      (F.octet_length(body) + 1).cast("bigint").alias("size"),
                      F.crc32(body).alias("text_crc32"))
-    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("bigint"), F.col("text_crc32")))
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text_crc32"))
     rows = rows.withColumn("cell", F.pmod(key, F.lit(cells)).cast("int"))
     # One row a cell, however many rows there are.
     placed = F.broadcast(ring_cells(rows, shards, cells))

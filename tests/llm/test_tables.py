@@ -45,6 +45,16 @@ def test_shards_are_even_and_gapless(docs, odd):
     assert sharding.assign_shards(odd.limit(0)).count() == 0
 
 
+def test_ids_may_be_text(docs):
+    named = docs.withColumn("doc_id", F.concat(F.lit("page/"), "doc_id"))
+    rows = sharding.assign_shards(named).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert rows["doc_id"].nunique() == 3000 and sizes.max() < 1.02 * sizes.min()
+    taken = mixing.document_mixture(named).toPandas()
+    by_source = taken.groupby(["source_size", "target"])["taken"].sum().reset_index()
+    assert (abs(by_source["taken"] / by_source["target"] - 1) < 0.01).all()
+
+
 def test_mixture_meets_its_targets(docs):
     taken = mixing.document_mixture(docs).toPandas()
     by_source = taken.groupby(["source_size", "target"])["taken"].sum().reset_index()
