@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.text import blank_to_null
-from .plans import (analytics, answers, demand, kpis, load_rules, loading, prices, quality,
-                    sketches, stock, stock_history, stock_targets, vendors)
+from .plans import (analytics, answers, assortment, demand, kpis, load_rules, loading, prices,
+                    quality, sketches, stock, stock_history, stock_targets, vendors)
 from .plans.synthetic import synthetic_sales
 from .plans.warehouse import (FEED_ROW, Warehouse, canonical_vendor_names, clean_price_list,
                               invoice_vendor_names, write_warehouse, written_totals)
@@ -392,6 +392,10 @@ def stock_level_simulation_job(spark: SparkSession, feeds_dir: str) -> DataFrame
     return stock_targets.stock_level_simulation(_warehouse(spark, feeds_dir))
 
 
+def assortment_gaps_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return assortment.assortment_gaps(_warehouse(spark, feeds_dir))
+
+
 # --- validation, loading and exports ------------------------------------------------
 
 def validate_tables_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Stock through the year and stock levels against plain loops over the days."""
 
 import datetime
+import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from cellarlake.plans import stock_history, stock_targets
+from cellarlake.plans import assortment, stock_history, stock_targets
 from cellarlake.plans.warehouse import StoredWarehouse, Warehouse, write_warehouse
 from cellarlake.sources.feeds import read_feed
 
@@ -150,3 +152,27 @@ def test_simulation_equals_keeping_books_by_day(shop):
         assert row.average_stock == pytest.approx(held / 366)
         if weeks > 1:
             assert lost <= got[store, product, weeks // 2].lost_units
+
+
+def test_gaps_equal_comparing_all_stores(shop):
+    units = defaultdict(dict)
+    for (store, product, year), n in sums(
+            shop.fact_sales.withColumn("year", F.year("sales_date")), "sales_quantity",
+            "store", "product_id", "year").items():
+        if year == 2016 and n > 0:
+            units[store][product] = n
+    total = {s: sum(sold.values()) for s, sold in units.items()}
+
+    def likeness(a, b):
+        dot = sum(n * units[b].get(p, 0) for p, n in units[a].items())
+        return round(dot / math.sqrt(math.prod(sum(n * n for n in units[s].values()) for s in (a, b))), 9)
+    want = {}
+    for store in units:
+        peers = sorted((s for s in units if s != store), key=lambda s: (-likeness(store, s), s))[:5]
+        for product in {p for s in peers for p in units[s]} - set(units[store]):
+            share = [units[s].get(product, 0) / total[s] for s in peers]
+            want[store, product] = (sum(x > 0 for x in share), total[store] * sum(share) / len(peers))
+    got = by_key(assortment.assortment_gaps(shop), "store", "product_id")
+    assert set(got) == set(want) and want
+    for key, (n, expected) in want.items():
+        assert got[key].peers_selling == n and got[key].expected_units == pytest.approx(expected)
