@@ -167,6 +167,13 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert sorted(back.collect(), key=lambda r: r[0]) == sorted(df.collect(), key=lambda r: r[0])
 
 
+def test_csv_files_stay_as_small_as_asked(spark):
+    path = _fresh("small-files") + "/csv"
+    write_csv(spark.range(0, 100, 1, 1), path, rows_per_file=30)
+    sizes = read_csv_text(spark, path).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [10, 30, 30, 30]
+
+
 def test_bulk_load_binds_columns_by_header(spark):
     sales = spark.read.parquet(f"{feeds_dir('sf0.001')}/store_sales.parquet")
     run = _fresh("bulk")
