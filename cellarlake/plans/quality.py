@@ -169,11 +169,16 @@ def first_sale_per_inventory_id(sales: DataFrame) -> DataFrame:
 
     File order is (file path, row index within the file), read from the
     Parquet scan's metadata, so the answer does not depend on partitioning.
+    The places alone decide which rows are first, so no task has to sort whole
+    rows; these are then looked up by place, which spreads them evenly.
     """
+    place = ["__file", "__row"]
     positioned = sales.select("*", F.col("_metadata.file_path").alias("__file"),
                               F.col("_metadata.row_index").alias("__row"))
-    first = prof.keep_first(positioned, ["InventoryId"], [F.col("__file"), F.col("__row")])
-    return first.select(*sales.columns)
+    per_file = positioned.groupBy("InventoryId", "__file").agg(F.min("__row").alias("__row"))
+    first = prof.keep_first(per_file, ["InventoryId"], [F.col(c) for c in place])
+    return positioned.join(first.select(*place).hint("shuffle_hash"), place) \
+        .select(*sales.columns)
 
 
 def filled_purchase_sizes(feeds: Feeds) -> DataFrame:

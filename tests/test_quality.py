@@ -62,3 +62,11 @@ def test_orphan_rows_keep_null_keys(spark):
     parent = spark.createDataFrame([(1,), (None,)], "pk bigint")
     got = sorted((r.fk is None, r.fk) for r in prof.orphan_rows(child, parent, "fk", "pk").collect())
     assert got == [(False, 3), (True, None)]
+
+
+def test_first_rows_are_found_without_sorting_whole_rows(spark):
+    sales = spark.read.parquet(f"{feeds_dir('sf0.001')}/store_sales.parquet")
+    plan = q.first_sale_per_inventory_id(sales)._jdf.queryExecution().toString()
+    physical = plan[plan.index("== Physical Plan =="):]
+    grouped = [line for line in physical.splitlines() if "Aggregate(" in line]
+    assert grouped and not any("VendorName" in line for line in grouped)
