@@ -2,9 +2,10 @@
 
 Rows are range-partitioned on the order, numbered within their partition and
 shifted by the rows of the partitions before. Range bounds are sampled, so the
-partitioned rows are checkpointed to the shared folder before numbering: a lost
-executor then recomputes the same numbers. The shifts are a table with one row
-per partition.
+partitioned rows are written to the shared folder before numbering: a lost
+executor then reads the same places again. They are written as Parquet, in one
+pass and compressed, and counting them reads one column. The shifts are a table
+with one row per partition.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import new_run_dir
 
 _PART, _POS = "__part", "__pos"
 
@@ -24,14 +25,16 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def _range_numbered(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
-    """``df`` in order, with each row's partition and position there from 0."""
-    checkpoint_dir(df.sparkSession)
+    """``df`` with the range of the order that each row is in and its position
+    there from 0."""
     order = _order_columns(order_by)
     position = F.monotonically_increasing_id() - F.shiftleft(
         F.spark_partition_id().cast("long"), 33)
-    return (df.repartitionByRange(*order).sortWithinPartitions(*order)
-            .withColumn(_PART, F.spark_partition_id()).withColumn(_POS, position)
-            .checkpoint())
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn(_PART, F.spark_partition_id()).withColumn(_POS, position))
+    path = new_run_dir(df.sparkSession, "ordered")
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
 def _shifts(ranged: DataFrame, **totals: Column) -> DataFrame:

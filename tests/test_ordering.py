@@ -42,3 +42,10 @@ def test_top_k_breaks_ties_by_order(spark):
     df = spark.createDataFrame([(1, 5), (2, 9), (3, 9), (4, 1)], "id bigint, v bigint")
     out = top_k(df, [F.desc("v"), F.asc("id")], 2).collect()
     assert [(r.id, r["rank"]) for r in out] == [(2, 1), (3, 2)]
+
+
+def test_ordered_rows_are_stored_compressed_and_counted_by_one_column(spark):
+    numbered, _ = with_dense_ids(_keys(spark).withColumn("text", F.lit("a")), ["k"], "id")
+    scans = [line for line in numbered._jdf.queryExecution().toString().splitlines()
+             if "FileScan parquet" in line]
+    assert any("text" not in line for line in scans)
