@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cellarlake import jobs
+from cellarlake.functions.text import (NULL_TOKENS, blank_to_null, clean_text, is_some_text,
+                                       strip_text)
 from cellarlake.operators import profiling as prof
 from cellarlake.plans import quality as q
 
@@ -70,3 +72,15 @@ def test_first_rows_are_found_without_sorting_whole_rows(spark):
     physical = plan[plan.index("== Physical Plan =="):]
     grouped = [line for line in physical.splitlines() if "Aggregate(" in line]
     assert grouped and not any("VendorName" in line for line in grouped)
+
+
+def test_cleaning_equals_python_strip(spark):
+    # Made-up texts with white space and placeholders at their edges.
+    texts = ["a", " a", "a\u3000", "a b", "\ta\nb\n", "", " ", "NA", " NA", "NA b", "None\u00a0", "é", " é ",
+             "a\n", "\u200b", "nan", "N/A.", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", strip_text("t"), blank_to_null("t"), clean_text("t"), is_some_text("t")).collect()
+    for text, stripped, blank, clean, some in rows:
+        want = text if text is None else text.strip()
+        known = None if want in NULL_TOKENS else want
+        assert (stripped, blank, clean, some) == (want, want or None, known, known is not None)
