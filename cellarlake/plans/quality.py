@@ -16,7 +16,7 @@ from ..functions.numbers import is_plain_number
 from ..functions.text import blank_to_null, clean_text, strip_text
 from ..operators import profiling as prof
 from ..schemas import FEED_COLUMNS, FEEDS, INT, MONEY, TEXT
-from ..sources.feeds import Feeds, bad_date_flags, stage_feed
+from ..sources.feeds import Feeds, stage_feed_with_bad_dates
 from .warehouse import (WAREHOUSE_TABLES_SQL, Warehouse, _clean_sql, _date_sql,
                         _strip_sql)
 
@@ -228,11 +228,10 @@ def stage_feeds(feeds: Feeds, location: str) -> DataFrame:
     location = location.rstrip("/")
     summary = []
     for name in FEEDS:
-        raw = feeds.raw(name)
         seen = Observation()
-        flagged = raw.observe(seen, F.count(F.lit(1)).alias("rows"),
-                              F.sum(bad_date_flags(raw, name)).alias("bad"))
-        stage_feed(flagged, name).write.mode("overwrite").parquet(f"{location}/{name}")
+        staged = stage_feed_with_bad_dates(feeds.raw(name), name, "__bad")
+        (staged.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum("__bad").alias("bad"))
+         .drop("__bad").write.mode("overwrite").parquet(f"{location}/{name}"))
         rows_out = spark.read.parquet(f"{location}/{name}").count()
         metrics = seen.get
         summary.append((name, int(metrics["rows"]), rows_out, int(metrics["bad"] or 0)))

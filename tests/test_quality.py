@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cellarlake import jobs
 from cellarlake.functions.text import (NULL_TOKENS, blank_to_null, clean_text, is_some_text,
                                        strip_text)
 from cellarlake.operators import profiling as prof
 from cellarlake.plans import quality as q
+from cellarlake.schemas import FEED_COLUMNS
+from cellarlake.sources.feeds import stage_feed_with_bad_dates
 
 from .compare import assert_same_rows
 from .conftest import duck, feeds_dir
@@ -74,6 +77,19 @@ def test_first_rows_are_found_without_sorting_whole_rows(spark):
     assert grouped and not any("VendorName" in line for line in grouped)
 
 
+def test_each_staged_date_is_parsed_once_and_bad_ones_are_counted(spark):
+    # Made-up dates: padded, impossible, missing in several ways, and of another form.
+    dates = [" 2016-02-29\t", "2015-02-29", "NA ", "\u00a0", "", None, "1/5/2016", "0000-01-01",
+             "2016-01-05"]
+    raw = spark.createDataFrame([(d,) for d in dates], "startDate string").select(
+        *[F.col(c) if c == "startDate" else F.lit("1").alias(c) for c, _ in FEED_COLUMNS["stock_begin"]])
+    staged = stage_feed_with_bad_dates(raw, "stock_begin", "bad")
+    assert [(str(r.startDate), r.bad) for r in staged.collect()] == [
+        ("2016-02-29", 0), ("None", 1), *[("None", 0)] * 4, ("None", 1), ("None", 1), ("2016-01-05", 0)]
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as date)") == 1
+
+
 def test_cleaning_equals_python_strip(spark):
     # Made-up texts with white space and placeholders at their edges.
     texts = ["a", " a", "a\u3000", "a b", "\ta\nb\n", "", " ", "NA", " NA", "NA b", "None\u00a0", "é", " é ",
