Check every row once for all loaders in validate_by_load_rules

Symptom: validate_by_load_rules read each warehouse table again for every rule set, and found the first row of each inventory id again for every rule set that drops repeats.
Evidence: with 6.0 million sales rows it read 45.6 million rows, shuffled 595 MB and took 882 CPU seconds a GB; the plan had 82 exchanges, and rows were shuffled with all their columns to look for nulls afterwards.
Fix: apply_rules takes several rule sets and finds nulls, missing parents and first rows once per table; each rule set then only orders its steps, and the report counts all of them in one aggregate per table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1911 -> 1415 s, shuffle 5.44 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 3.75 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 839 -> 872 MB; at 6 GB of input CPU 8965 -> 5878 s, shuffle 33.64 -> 13.15 GB, spill 0.72 -> 0.38 GB, read 43.76 -> 22.76 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 1275 -> 906 MB; with hot keys, at 1 GB of input CPU 1864 -> 1234 s, shuffle 5.57 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 3.76 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 872 -> 906 MB.

@@ -412,8 +412,7 @@ def validate_by_load_rules_job(spark: SparkSession, feeds_dir: str) -> DataFrame
     for name, table in built.items():
         table.write.parquet(f"{run}/{name}")
     tables = {n: spark.read.schema(t.schema).parquet(f"{run}/{n}") for n, t in built.items()}
-    return load_rules.rule_report({name: load_rules.apply_rules(tables, rules)
-                                   for name, rules in load_rules.RULE_SETS.items()})
+    return load_rules.rule_report(load_rules.apply_rules(tables, load_rules.RULE_SETS))
 
 
 def load_warehouse_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

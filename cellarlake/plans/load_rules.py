@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import DIMENSIONS, FACTS, PARENT_KEYS, TABLE_SPECS, WAREHOUSE_SCHEMAS
@@ -37,59 +37,101 @@ RULE_SETS = {
 }
 
 
-def _tagged(df: DataFrame, condition, step: str) -> DataFrame:
-    return df.withColumn("step", F.when(F.col("step").isNull() & condition, F.lit(step))
-                         .otherwise(F.col("step")))
+def _has_null(name: str) -> Column:
+    return F.greatest(*[F.col(c).isNull() for c in WAREHOUSE_SCHEMAS[name].names])
 
 
-def _tag_nulls(name: str, df: DataFrame, _) -> DataFrame:
-    return _tagged(df, F.greatest(*[F.col(c).isNull() for c in WAREHOUSE_SCHEMAS[name].names]),
-                   NULLS)
-
-
-def _tag_repeats(name: str, df: DataFrame, _) -> DataFrame:
-    """All rows but the first in the feed's order; null keys equal each other."""
-    keys = ["inventory_id"] if name in ONE_PER_INVENTORY_ID else WAREHOUSE_SCHEMAS[name].names
-    first = df.where("step IS NULL").groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
-        F.min(FEED_ROW).alias("__first"))
-    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
-    return _tagged(df.join(first, same, "left"), F.col(FEED_ROW) != F.col("__first"), REPEATS) \
-        .select(df.columns)
-
-
-def _tag_orphans(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def _check_parents(name: str, df: DataFrame, parent_keys: dict[str, DataFrame]) -> DataFrame:
+    """Rows with whether one of their parents is missing, as ``__orphan``."""
+    df = df.withColumn("__orphan", F.lit(False))
     for column, parent in TABLE_SPECS[name].foreign_keys.items():
-        keys = parents[parent].where("step IS NULL").select(
-            F.col(PARENT_KEYS[parent]).alias("__key")).distinct()
-        df = _tagged(df.join(keys, F.col(column) == F.col("__key"), "left"),
-                     F.col("__key").isNull(), ORPHANS).select(df.columns)
+        df = df.join(parent_keys[parent], F.col(column) == F.col("__key"), "left") \
+            .withColumn("__orphan", F.col("__orphan") | F.col("__key").isNull()).drop("__key")
     return df
 
 
-_STEPS = {NULLS: _tag_nulls, REPEATS: _tag_repeats, ORPHANS: _tag_orphans}
-
-
-def apply_rules(tables: dict[str, DataFrame], rules: LoadRules) -> dict[str, DataFrame]:
+def _find_first(name: str, df: DataFrame, among: dict[str, Column]) -> DataFrame:
+    """Rows with the place of the first row like them in the feed's order, once for
+    each condition of ``among`` on the rows that count, under its name. Null keys
+    equal each other."""
+    keys = ["inventory_id"] if name in ONE_PER_INVENTORY_ID else WAREHOUSE_SCHEMAS[name].names
+    first = df.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
+        *[F.min(F.when(counts, F.col(FEED_ROW))).alias(n) for n, counts in among.items()])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return df.join(first, same, "left")
+
+
+def _tag_fact(name: str, df: DataFrame, rule_sets: dict[str, LoadRules],
+              parent_keys: dict[str, DataFrame]) -> DataFrame:
+    """Rows of a fact with the first step of each rule set that drops them. What the
+    rule sets ask about a row is found out once; they differ in the order of steps."""
+    checked = _check_parents(name, df.withColumn("__null", _has_null(name)), parent_keys)
+    drops: dict[str, list[tuple[str, Column]]] = {}
+    among: dict[str, Column] = {}
+    for rule_set, rules in rule_sets.items():
+        drops[rule_set], left = [], F.lit(True)
+        for step in rules.steps:
+            if step == ORPHANS and name in rules.trusted:
+                continue
+            if step == REPEATS:
+                among[f"__first_{rule_set}"] = left
+            dropped = {NULLS: F.col("__null"), ORPHANS: F.col("__orphan"),
+                       REPEATS: F.col(FEED_ROW) != F.col(f"__first_{rule_set}")}[step]
+            drops[rule_set].append((step, dropped))
+            left = left & ~dropped
+    if among:
+        checked = _find_first(name, checked, among)
+    return checked.select(*df.columns, F.struct(*[
+        F.coalesce(*[F.when(dropped, F.lit(step)) for step, dropped in steps]).alias(rule_set)
+        for rule_set, steps in drops.items()]).alias("step"))
+
+
+def apply_rules(tables: dict[str, DataFrame],
+                rules: LoadRules | dict[str, LoadRules]) -> dict[str, DataFrame]:
     """Every row of the loader's tables with the ``step`` that drops it, null for
     rows that it keeps. Facts need their place in the feed (``FEED_ROW``) for
-    repeats."""
+    repeats.
+
+    Several loaders can be given by name. ``step`` then has a field for each one
+    that loads the table, and every row is checked once for all of them."""
+    if isinstance(rules, LoadRules):
+        return {name: df.withColumn("step", F.col("step.only"))
+                for name, df in apply_rules(tables, {"only": rules}).items()}
     tagged: dict[str, DataFrame] = {}
-    for name in (*DIMENSIONS, *rules.facts):
-        df = tables[name].withColumn("step", F.lit(None).cast("string"))
-        for step in rules.steps if name in FACTS else (NULLS,):
-            if not (step == ORPHANS and name in rules.trusted):
-                df = _STEPS[step](name, df, tagged)
-        tagged[name] = df
+    for name in DIMENSIONS:
+        step = F.when(_has_null(name), F.lit(NULLS))
+        tagged[name] = tables[name].withColumn("step", F.struct(*[step.alias(r) for r in rules]))
+    parent_keys = {name: tables[name].where(~_has_null(name)).select(
+        F.col(PARENT_KEYS[name]).alias("__key")).distinct() for name in DIMENSIONS}
+    for name in FACTS:
+        loaders = {n: r for n, r in rules.items() if name in r.facts}
+        if loaders:
+            tagged[name] = _tag_fact(name, tables[name], loaders, parent_keys)
     return tagged
 
 
-def rule_report(tagged: dict[str, dict[str, DataFrame]]) -> DataFrame:
-    """Rows in, dropped by each step, and out, per rule set and table."""
+def _table_report(name: str, df: DataFrame) -> DataFrame:
     counts = {"null_rows": NULLS, "repeated_rows": REPEATS, "orphan_rows": ORPHANS}
-    return reduce(DataFrame.unionAll, [
-        df.agg(F.count("*").alias("rows_in"),
-               *[F.count_if(F.col("step") == s).alias(c) for c, s in counts.items()],
-               F.count_if(F.col("step").isNull()).alias("rows_out"))
-        .select(F.lit(rules).alias("rule_set"), F.lit(name).alias("table_name"), "rows_in",
-                *counts, "rows_out")
-        for rules, tables in tagged.items() for name, df in tables.items()])
+    rule_sets = df.schema["step"].dataType.names
+    totals = df.agg(F.count("*").alias("rows_in"), *[
+        F.struct(F.lit(r).alias("rule_set"),
+                 *[F.count_if(F.col(f"step.{r}") == s).alias(c) for c, s in counts.items()],
+                 F.count_if(F.col(f"step.{r}").isNull()).alias("rows_out")).alias(f"__{r}")
+        for r in rule_sets])
+    return totals.select("rows_in", F.inline(F.array(*[f"__{r}" for r in rule_sets]))).select(
+        "rule_set", F.lit(name).alias("table_name"), "rows_in", *counts, "rows_out")
+
+
+def rule_report(tagged: dict[str, DataFrame] | dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """Rows in, dropped by each step, and out, per rule set and table.
+
+    ``tagged`` holds the tables as several loaders tagged them together, or for
+    each rule set the tables that its loader tagged alone."""
+    parts = []
+    for name, found in tagged.items():
+        if isinstance(found, dict):
+            parts += [_table_report(table, df.withColumn("step", F.struct(F.col("step").alias(name))))
+                      for table, df in found.items()]
+        else:
+            parts.append(_table_report(name, found))
+    return reduce(DataFrame.unionAll, parts)

@@ -1,5 +1,8 @@
 """The loaders' rules and vendor corrections against plain loops."""
 
+import re
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +65,37 @@ def test_rules_drop_what_plain_loops_drop(tables):
     assert got == want
     assert all(rows_in == sum(rest) for rows_in, *rest in got.values())
     assert len(got) == 19 and any(r[3] for r in got.values())
+    together = rule_report(apply_rules(tables, RULE_SETS)).collect()
+    assert {(r[0], r[1]): tuple(r[2:]) for r in together} == want and len(together) == len(want)
+
+
+def test_all_loaders_share_one_reading_of_a_fact(spark, tables):
+    folder = tempfile.mkdtemp(prefix="cellarlake-rules-")
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    stored = {n: spark.read.schema(t.schema).parquet(f"{folder}/{n}") for n, t in tables.items()}
+    report = rule_report(apply_rules(stored, RULE_SETS))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # Once to find the first row of each key and once to tag the rows.
+    assert len(re.findall(r"FileScan parquet \[[^\]]*excise_tax", plan)) == 2
+
+
+def test_steps_of_rows_with_missing_and_repeated_keys(spark, tables):
+    # Made-up sales: (inventory id, store, product), in the feed's order.
+    sales = [(None, 1, 4), (None, 1, 4), ("a", None, 4), ("a", 1, 4), ("a", 2, 4), ("b", 1, -1),
+             ("b", 1, 4), ("c", 1, 4)]
+    rows = spark.createDataFrame([(*r, ("sales", i)) for i, r in enumerate(sales)],
+                                 "inventory_id string, store long, product_id long, "
+                                 f"{FEED_ROW} struct<file: string, row: long>")
+    rows = rows.withColumn("sales_date", F.lit("2016-01-05").cast("date")).withColumns(
+        {c: F.lit(1) for c in ("sales_quantity", "sales_dollars", "sales_price", "excise_tax")})
+    tagged = apply_rules({**tables, "fact_sales": rows}, RULE_SETS)
+    found = tagged["fact_sales"].orderBy(f"{FEED_ROW}.row").select("step.*").collect()
+    assert [r.final for r in found] == ["nulls"] * 3 + [None] * 5
+    assert [r.loader2 for r in found] == [
+        "nulls", "nulls", "nulls", None, "repeats", "orphans", "repeats", None]
+    assert [r.loader1 for r in found] == [
+        "nulls", "repeats", "nulls", "repeats", "repeats", "orphans", "repeats", None]
 
 
 def test_corrected_names_reach_both_dimensions(spark):
