@@ -12,7 +12,8 @@ from cellarlake.plans import loading
 from cellarlake.plans.synthetic import DATES, seeded_draw, synthetic_sales, value_ranges
 from cellarlake.plans.warehouse import Warehouse
 from cellarlake.schemas import FEED_COLUMNS, WAREHOUSE_SCHEMAS
-from cellarlake.sources.csv import CSV_OPTIONS, read_csv_text, write_csv
+from cellarlake.sources.csv import (CSV_OPTIONS, _first_lines, csv_headers, read_csv_text,
+                                    write_csv)
 from cellarlake.sources.feeds import Feeds
 from cellarlake.sources.tables import TableStore
 
@@ -235,6 +236,23 @@ def test_large_csv_files_are_split_unless_fields_hold_line_breaks(spark):
             spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_headers_are_found_without_sorting_lines(spark):
+    path = _fresh("headers")
+    # Made-up files: paired quotes, an unpaired one, a blank line first, only blank lines.
+    for name, lines in {"whole": ["a,b", '1,"x ""y"" z"'], "open": ["a,b", '1,"x', 'y"'],
+                        "late": [" ", "b,a", "1,2"], "blank": ["", " "]}.items():
+        spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1) \
+            .write.text(f"{path}/{name}")
+    found = _first_lines(spark, f"{path}/*")
+    assert {r.file.split("/")[-2]: (r.header, r.broken) for r in found.collect()} == {
+        "whole": ("a,b", False), "open": ("a,b", True), "late": ("b,a", True),
+        "blank": (None, True)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "Sort" not in plan
+    headers = [(names, len(files), broken) for names, files, broken in csv_headers(spark, f"{path}/*")]
+    assert headers == [(["a", "b"], 2, True), (["b", "a"], 1, True)]
+
+
 def test_synthetic_sales_ranges_and_determinism(spark, small):
     n = 2000
     a = synthetic_sales(spark, n, small.rows("dim_product"), small.rows("dim_purchase_order"),
