@@ -4,9 +4,10 @@ import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellarlake.plans import answers, kpis, loading
-from cellarlake.plans.warehouse import WAREHOUSE_TABLES_SQL, Warehouse
+from cellarlake.plans.warehouse import WAREHOUSE_TABLES_SQL, StoredWarehouse, Warehouse
 from cellarlake.schemas import LOAD_ORDER
 from cellarlake.sources.tables import TableStore
 
@@ -50,3 +51,30 @@ def test_only_stored_tables_and_months_are_read(stored):
     plan = answer._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*load_month", plan)
     assert kpis.monthly_sales(w, 2031).collect() == []
+
+
+def test_totals_answer_as_the_lines_do(spark):
+    # Not validated, so lines without a date, a product or an amount are among them.
+    folder = tempfile.mkdtemp(prefix="cellarlake-totals-")
+    tables = Warehouse.from_feeds_dir(spark, feeds_dir("odd")).tables()
+    gaps = {"fact_sales": ("sales_dollars", "sales_date", "product_id"),
+            "fact_purchases": ("dollars", "receiving_date", "product_id")}
+    for name, table in tables.items():
+        for i, column in enumerate(gaps.get(name, ())):
+            table = table.withColumn(column, F.when(F.hash("inventory_id", "store") % 7 != i,
+                                                    F.col(column)))
+        table.write.parquet(f"{folder}/{name}")
+    w = StoredWarehouse(spark, folder)
+    found = answers.write_answers(w, f"{folder}/answers")
+    for question, ask in answers.QUESTIONS.items():
+        assert_same_rows(found[question].collect(), ask(w).collect())
+        assert found[question].dtypes == ask(w).dtypes
+
+
+def test_questions_share_one_reading_of_the_sales(stored):
+    _, w, _ = stored
+    totals = {fact: answers.monthly_totals(w, fact) for fact in answers.TOTALS}
+    summed = answers.SummedWarehouse(w, totals)
+    for question in set(answers.QUESTIONS) - set(answers.ASK_PURCHASE_LINES):
+        files = answers.QUESTIONS[question](summed).inputFiles()
+        assert not [f for f in files if "/fact_sales/" in f or "/fact_purchases/" in f]
