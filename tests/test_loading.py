@@ -253,6 +253,23 @@ def test_headers_are_found_without_sorting_lines(spark):
     assert headers == [(["a", "b"], 2, True), (["b", "a"], 1, True)]
 
 
+def test_facts_are_validated_against_given_parents(spark, small):
+    # Made-up gap: products with an even id have no valid row.
+    tables = {**small.tables(), "dim_product": small.dim_product.withColumn(
+        "size", F.when(F.col("product_id") % 2 == 1, F.col("size")))}
+    whole = loading.validate_tables(tables)
+    dims = [n for n in tables if n.startswith("dim_")]
+    path = _fresh("parents")
+    for name in dims:
+        whole.tables[name].write.parquet(f"{path}/{name}")
+    parents = {n: spark.read.parquet(f"{path}/{n}") for n in dims}
+    alone = loading.validate_tables({"fact_sales": tables["fact_sales"]}, parents)
+    steps = alone.classified["fact_sales"].groupBy("step").count()
+    assert sorted(steps.collect(), key=str) == sorted(
+        whole.classified["fact_sales"].groupBy("step").count().collect(), key=str)
+    assert steps.where("step = 'orphan'").count() == 1
+
+
 def test_synthetic_sales_ranges_and_determinism(spark, small):
     n = 2000
     a = synthetic_sales(spark, n, small.rows("dim_product"), small.rows("dim_purchase_order"),
